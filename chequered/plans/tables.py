@@ -60,3 +60,30 @@ class RacingTables:
 def landed(spark: SparkSession, root: str) -> RacingTables:
     """Conformed tables over raw feeds landed as Parquet under ``root``."""
     return RacingTables.from_landed(spark, root)
+
+
+class Feeds:
+    """Raw feeds (camelCase, every field as delivered) landed as Parquet.
+
+    Analytics that need fields the processed datasets drop (race ``date``,
+    ``statusId``) or that validate the feed as sent read these frames.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_landed(self._spark, SPECS[name], self._root)
+        return self._frames[name]
+
+    circuits = property(lambda self: self["circuits"])
+    races = property(lambda self: self["races"])
+    constructors = property(lambda self: self["constructors"])
+    drivers = property(lambda self: self["drivers"])
+    results = property(lambda self: self["results"])
+    pit_stops = property(lambda self: self["pit_stops"])
+    lap_times = property(lambda self: self["lap_times"])
+    qualifying = property(lambda self: self["qualifying"])
