@@ -77,7 +77,8 @@ def youngest_winners(feeds: Feeds) -> DataFrame:
                     F.col("driverId").alias("driver_id"),
                     F.datediff("date", "dob").alias("age_days")))
     youngest = rows_at_extreme(wins, ["race_year"], "age_days", "min", few_groups=True)
-    return youngest.dropDuplicates(["race_year", "race_id", "driver_id"])
+    return (youngest.dropDuplicates(["race_year", "race_id", "driver_id"])
+            .select("race_year", "race_id", "driver_id", "age_days"))
 
 
 def circuit_history(feeds: Feeds) -> DataFrame:
