@@ -14,13 +14,15 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) ->
 
     With ``partition_by`` one folder is written per key value and folders of
     keys absent from ``df`` are removed (static overwrite, whatever the
-    session default is).  Rows are rebalanced on the key first so that each
-    folder gets few files, while adaptive execution still splits a hot key
-    over several writers.
+    session default is).  Rows are first hash-partitioned on the key into
+    ``spark.sql.shuffle.partitions`` writer tasks: each folder then gets one
+    file, and many small folders are written by all tasks in parallel rather
+    than by the single task adaptive coalescing would leave for a small input.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.hint("rebalance", partition_by)
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(writers, partition_by)
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = (writer.partitionBy(partition_by)
