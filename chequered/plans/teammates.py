@@ -22,7 +22,7 @@ def head_to_head(entries: DataFrame, order_column: str) -> DataFrame:
 
     ``entries`` holds ``race_year, raceId, constructorId, driverId`` and the
     column to compare (lower is better).  A driver with several entries in
-    one race for one team is represented by his best one.
+    one race for one team is represented by their best one.
     """
     cars = (entries.groupBy("race_year", "raceId", "constructorId", "driverId")
             .agg(F.min(order_column).alias("place")))
