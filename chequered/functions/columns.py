@@ -72,17 +72,21 @@ def lap_time_ms(text: str | Column) -> Column:
 
     Empty strings, ``\\N`` and NULL all give NULL.  Minutes of any length are
     accepted; seconds must be two digits below 60 and the fraction three
-    digits.
+    digits.  A minutes value too large for a 64-bit millisecond count gives
+    NULL.  One pattern test guards plain substring arithmetic, which is much
+    cheaper per row than extracting regular-expression groups.
     """
     t = F.col(text) if isinstance(text, str) else text
-    minutes = F.regexp_extract(t, _LAP_TIME, 1)
-    seconds = F.regexp_extract(t, _LAP_TIME, 2)
-    millis = F.regexp_extract(t, _LAP_TIME, 3)
-    value = F.try_add(
-        F.try_add(F.try_multiply(minutes.try_cast("bigint"), F.lit(60000)),
-                  seconds.try_cast("bigint") * 1000),
-        millis.try_cast("bigint"))
-    return F.when(t.rlike(_LAP_TIME), value)
+    minutes = F.substring_index(t, ":", 1).try_cast("bigint")
+    rest = F.substring_index(t, ":", -1)
+    seconds = F.substring(rest, 1, 2).cast("bigint")
+    millis = F.substring(rest, 4, 3).cast("bigint")
+    fits = minutes <= F.lit(_MAX_MINUTES)
+    return F.when(t.rlike(_LAP_TIME) & fits, minutes * 60000 + seconds * 1000 + millis)
+
+
+# Largest minutes value whose millisecond count fits in a signed 64-bit integer.
+_MAX_MINUTES = (2 ** 63 - 1 - 59_999) // 60_000
 
 
 def null_safe_equal(left: Column, right: Column) -> Column:
