@@ -147,14 +147,20 @@ SPECS = {spec.name: spec for spec in ALL_SPECS}
 
 
 def conform(spec: FeedSpec, raw: DataFrame, label: str | None = "",
-            run_time: dt.datetime | None = None) -> DataFrame:
-    """Apply a spec's column mapping to a raw frame in a single projection."""
+            run_time: dt.datetime | None = None, tag_source: bool = True) -> DataFrame:
+    """Apply a spec's column mapping to a raw frame in a single projection.
+
+    With ``tag_source=False`` the ``data_source`` column is left out, for
+    loads that carry no source label.
+    """
     entries: list = []
     for entry in spec.columns:
         if isinstance(entry, str):
             entries.append(entry)
             continue
         out, source = entry
+        if isinstance(source, str) and source == LABEL and not tag_source:
+            continue
         if isinstance(source, str) and source == LABEL:
             source = label_column(label)
         elif isinstance(source, str) and source == RUN_TIME:

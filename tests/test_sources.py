@@ -116,3 +116,30 @@ def test_lineage_columns_share_one_run_time(spark):
     out = conform(CIRCUITS, raw, "feed-label")
     assert out.select("data_source", "ingestion_date").distinct().count() == 1
     assert out.where(F.col("data_source") != "feed-label").count() == 0
+
+
+def test_strict_drop_and_capped_distinct_list(spark):
+    from chequered.operators.relational import distinct_value_list, drop_columns, stamp
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id INT, v STRING")
+    assert drop_columns(df, "v").columns == ["id"]
+    with pytest.raises(ValueError):
+        drop_columns(df, "missing")
+    assert set(distinct_value_list(df, "v")) == {"a", None}
+    with pytest.raises(ValueError):
+        distinct_value_list(df, "id", limit=2)
+    assert stamp(df, "v", F.lit("x")).where(F.col("v") == "x").count() == 3
+
+
+def test_load_without_source_label(spark, tmp_path):
+    from chequered.plans.datasets import CONSTRUCTORS
+    from chequered.plans.ingest import load
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "constructors.json").write_text(
+        '{"constructorId": 1, "constructorRef": "a", "name": "Arrow ", "url": "u"}\n')
+    out = str(tmp_path / "processed")
+    assert load(spark, CONSTRUCTORS, str(raw), out, tag_source=False) == 1
+    stored = spark.read.parquet(f"{out}/constructors")
+    assert stored.columns == ["constructor_id", "constructor_ref", "name", "nationality",
+                              "ingestion_date"]
+    assert stored.first().name == "Arrow "
