@@ -59,17 +59,23 @@ def lap_position_changes(feeds: Feeds) -> DataFrame:
 
 
 def laps_led(feeds: Feeds) -> DataFrame:
-    """Laps led per driver and race, with the driver's total over the season."""
+    """Laps led per driver and race, with the driver's total over the season.
+
+    Races without a known season count alone.
+    """
     led = (unique_laps(feeds).where(F.col("position") == 1)
            .groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("laps_led")))
     races = feeds.races.select("raceId", F.col("year").alias("race_year"))
     with_year = led.join(races, "raceId", "left")
-    season = F.sum("laps_led").over(Window.partitionBy("race_year", "driverId"))
-    return with_year.select(
+    # Season totals by partial aggregation, joined back: no window has to hold
+    # every race of a driver who leads in many of them.
+    season = (with_year.where(F.col("race_year").isNotNull())
+              .groupBy("race_year", "driverId")
+              .agg(F.sum("laps_led").alias("season_laps_led")))
+    return with_year.join(season, ["race_year", "driverId"], "left").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "race_year",
         "laps_led",
-        F.when(F.col("race_year").isNull(), F.col("laps_led")).otherwise(season)
-        .alias("season_laps_led"))
+        F.coalesce("season_laps_led", "laps_led").cast("bigint").alias("season_laps_led"))
 
 
 def approx_lap_time_quantiles(feeds: Feeds, accuracy: int = 10000) -> DataFrame:

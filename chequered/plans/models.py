@@ -22,6 +22,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chequered.operators.running import running_totals
 from chequered.plans.common import unique_laps, unique_pit_stops, unique_qualifying, unique_results
 from chequered.plans.tables import Feeds
 from chequered.session import new_work_dir
@@ -176,14 +177,13 @@ def driver_skill_ratings(feeds: Feeds, work_dir: str, k_factor: float = K_FACTOR
     starts = spark.read.schema(f"{start_schema}, race_year INT").parquet(f"{root}/start")
     deltas = _race_deltas(_with_rating(cars, starts, ["race_year", "driverId"]), k_factor)
     calendar = cars.select("raceId", "race_year", "date").distinct()
-    order = (Window.partitionBy("race_year", "driverId")
-             .orderBy(F.col("date").asc_nulls_last(), "raceId"))
-    running = F.sum("delta").over(order)
-    return deltas.join(calendar, "raceId").select(
+    steps = running_totals(deltas.join(calendar, "raceId"), ["race_year", "driverId"], "date",
+                           "raceId", {"season_change": F.col("delta"), "season_races": F.lit(1)})
+    return steps.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "race_year",
-        F.row_number().over(order).alias("season_races"),
-        (F.col("season_start") + running - F.col("delta")).alias("rating_before"),
-        (F.col("season_start") + running).alias("rating_after"))
+        F.col("season_races").cast("int").alias("season_races"),
+        (F.col("season_start") + F.col("season_change") - F.col("delta")).alias("rating_before"),
+        (F.col("season_start") + F.col("season_change")).alias("rating_after"))
 
 
 # Lap-time forecast -----------------------------------------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.relational import rank_within, standings_order, totals_and_wins
+from chequered.operators.running import running_totals
 from chequered.plans import reports
 from chequered.plans.common import unique_results, with_season
 from chequered.plans.tables import Feeds, landed
@@ -80,21 +81,20 @@ def standings_reconciliation(wide: DataFrame, driver_table: DataFrame,
 def season_points_progression(feeds: Feeds) -> DataFrame:
     """Running season points and races started after each race, in calendar order.
 
-    Points are first summed per (race, driver) so the running window sees
-    one row per race a driver started.
+    Points are first summed per (race, driver); the running totals are then
+    taken per day and within a day (see :mod:`chequered.operators.running`),
+    so a driver who enters every race never puts a whole season in one task.
     """
     races = feeds.races.select("raceId", F.col("year").alias("race_year"), "date")
     per_race = (unique_results(feeds)
                 .groupBy("raceId", "driverId")
                 .agg(F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("double")).alias("pts"))
                 .join(races, "raceId", "inner"))
-    window = (Window.partitionBy("race_year", "driverId")
-              .orderBy(F.col("date").asc_nulls_last(), F.col("raceId").asc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_race.select(
+    running = running_totals(per_race, ["race_year", "driverId"], "date", "raceId",
+                             {"season_points": F.col("pts"), "races_so_far": F.lit(1)})
+    return running.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "race_year",
-        F.sum("pts").over(window).alias("season_points"),
-        F.count(F.lit(1)).over(window).alias("races_so_far"))
+        "season_points", F.col("races_so_far").cast("bigint").alias("races_so_far"))
 
 
 def season_calendar(feeds: Feeds) -> DataFrame:
