@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequered.plans.datasets import LAP_TIMES, conform
-from chequered.streaming.sinks import batch_log_writer, read_latest
+from chequered.streaming.sinks import batch_log_writer
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -79,5 +79,13 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_live_positions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current position table: the latest batch's row for every car."""
-    return read_latest(spark, table_dir, ["race_id", "driver_id"], POSITIONS_SCHEMA)
+    """Current position table: for every car the row of its greatest lap.
+
+    Merging by greatest lap rather than by latest batch gives the same table
+    and stays right whatever order the batches were written in.
+    """
+    log = spark.read.schema(f"{POSITIONS_SCHEMA}, batch_id BIGINT").parquet(table_dir)
+    latest = log.groupBy("race_id", "driver_id").agg(
+        F.max(F.struct("last_lap", "position", "milliseconds")).alias("row"))
+    return latest.select("race_id", "driver_id", "row.last_lap", "row.position",
+                         "row.milliseconds")
