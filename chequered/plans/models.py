@@ -35,26 +35,36 @@ TRAIN_LAST_SEASON = 2015
 def points_finish_features(feeds: Feeds) -> DataFrame:
     """One row per eligible result with its label and pre-race features.
 
-    Eligible: known race, non-NULL points, grid > 0.  Features: grid slot,
-    qualifying place (grid when absent), size of the field, season, and the
-    driver's and team's points-finish rates in the previous season.
+    Eligible: known race, non-NULL points, grid > 0.  Features use only the
+    grid slot, the qualifying place (grid when absent), the season and
+    earlier races: the driver's and team's points-finish rates in the
+    previous season and the driver's rate in earlier races of this season
+    (calendar order, computed with bounded running totals).
     """
-    races = feeds.races.select("raceId", F.col("year").alias("race_year"))
+    races = feeds.races.select("raceId", F.col("year").alias("race_year"), "date")
     results = unique_results(feeds).join(races, "raceId", "inner")
-    field = results.groupBy("raceId").agg(F.count(F.lit(1)).alias("field_size"))
     quali = (unique_qualifying(feeds).where(F.col("position").isNotNull())
              .groupBy("raceId", "driverId").agg(F.min("position").alias("quali_position")))
 
     scored = results.where(F.col("points").isNotNull())
-    finished_in_points = (F.col("points") > 0).cast("double")
+    in_points = (F.col("points") > 0).cast("double")
     driver_form = (scored.groupBy("driverId", (F.col("race_year") + 1).alias("race_year"))
-                   .agg(F.avg(finished_in_points).alias("driver_prev_rate")))
+                   .agg(F.avg(in_points).alias("driver_prev_rate")))
     team_form = (scored.groupBy("constructorId", (F.col("race_year") + 1).alias("race_year"))
-                 .agg(F.avg(finished_in_points).alias("team_prev_rate")))
+                 .agg(F.avg(in_points).alias("team_prev_rate")))
+    per_race = scored.groupBy("raceId", "driverId", "race_year", "date").agg(
+        F.max(in_points).alias("scored_here"))
+    season_so_far = running_totals(per_race, ["race_year", "driverId"], "date", "raceId",
+                                   {"finishes": F.col("scored_here"), "starts": F.lit(1)})
+    earlier = season_so_far.select(
+        "raceId", "driverId",
+        ((F.col("finishes") - F.col("scored_here")) / F.greatest(F.col("starts") - 1, F.lit(1)))
+        .alias("season_rate"),
+        (F.col("starts") - 1).cast("double").alias("season_starts"))
 
     rows = (scored.where(F.col("grid") > 0)
-            .join(field, "raceId", "left")
             .join(quali, ["raceId", "driverId"], "left")
+            .join(earlier, ["raceId", "driverId"], "left")
             .join(driver_form, ["driverId", "race_year"], "left")
             .join(team_form, ["constructorId", "race_year"], "left"))
     grid = F.col("grid").cast("double")
@@ -63,18 +73,19 @@ def points_finish_features(feeds: Feeds) -> DataFrame:
         F.col("resultId").alias("result_id"), "race_year",
         (F.col("points") > 0).alias("label"),
         grid.alias("grid"), quali_place.alias("quali_place"),
-        (grid / F.col("field_size")).alias("grid_share"),
-        F.log(grid).alias("log_grid"),
-        F.col("field_size").cast("double").alias("field_size"),
+        F.log(grid).alias("log_grid"), F.log(quali_place).alias("log_quali"),
         F.col("race_year").cast("double").alias("season"),
+        F.coalesce("season_rate", F.lit(0.0)).alias("season_rate"),
+        F.coalesce("season_starts", F.lit(0.0)).alias("season_starts"),
         F.coalesce("driver_prev_rate", F.lit(-1.0)).alias("driver_prev_rate"),
         F.col("driver_prev_rate").isNull().cast("double").alias("driver_new"),
         F.coalesce("team_prev_rate", F.lit(-1.0)).alias("team_prev_rate"),
         F.col("team_prev_rate").isNull().cast("double").alias("team_new"))
 
 
-CLASSIFIER_FEATURES = ["grid", "quali_place", "grid_share", "log_grid", "field_size", "season",
-                       "driver_prev_rate", "driver_new", "team_prev_rate", "team_new"]
+CLASSIFIER_FEATURES = ["grid", "quali_place", "log_grid", "log_quali", "season", "season_rate",
+                       "season_starts", "driver_prev_rate", "driver_new", "team_prev_rate",
+                       "team_new"]
 
 
 def points_finish_classifier(feeds: Feeds, train_last_season: int = TRAIN_LAST_SEASON
@@ -188,8 +199,8 @@ def driver_skill_ratings(feeds: Feeds, work_dir: str, k_factor: float = K_FACTOR
 
 # Lap-time forecast -----------------------------------------------------------
 
-FORECAST_FEATURES = ["prev_ms", "prev3_ms", "best_so_far", "race_pace", "lap_f",
-                     "in_lap", "out_lap", "prev_in_lap"]
+FORECAST_FEATURES = ["prev_ms", "prev3_ms", "best_so_far", "race_pace", "lap_f", "out_lap",
+                     "stops_before"]
 SLOW_LAP_MS = 600_000
 
 
@@ -198,43 +209,42 @@ def lap_forecast_features(feeds: Feeds) -> DataFrame:
 
     Features: previous lap time, mean of the three previous laps, best lap so
     far, the race's median lap time on the previous lap (its pace), lap
-    number, and whether the car pits at the end of this lap (in-lap), left
-    the pits on this lap (out-lap) or pitted at the end of the previous one.
+    number, whether the car pitted at the end of the previous lap (so this is
+    its out-lap) and how many stops it made before this lap.
     """
     laps = unique_laps(feeds).where(F.col("milliseconds").isNotNull()).select(
         "raceId", "driverId", "lap", F.col("milliseconds").cast("double").alias("ms"))
     car = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    earlier = car.rowsBetween(Window.unboundedPreceding, -1)
     lagged = laps.select(
         "raceId", "driverId", "lap", "ms",
         F.lag("ms", 1).over(car).alias("prev_ms"),
         F.avg("ms").over(car.rowsBetween(-3, -1)).alias("prev3_ms"),
-        F.min("ms").over(earlier).alias("best_so_far"))
+        F.min("ms").over(car.rowsBetween(Window.unboundedPreceding, -1)).alias("best_so_far"))
     pace = (laps.groupBy("raceId", "lap")
             .agg(F.percentile_approx("ms", 0.5, 1000).alias("race_pace"))
             .withColumn("lap", F.col("lap") + 1))
     stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap").distinct()
-    in_lap = stops.withColumn("in_lap", F.lit(1.0))
     out_lap = stops.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"),
                            F.lit(1.0).alias("out_lap"))
-    prev_in = stops.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"),
-                           F.lit(1.0).alias("prev_in_lap"))
+    # Stops before a lap: count of stop laps below it, per car (a car makes few stops).
+    stop_laps = stops.groupBy("raceId", "driverId").agg(F.collect_list("lap").alias("stop_laps"))
     races = feeds.races.select("raceId", F.col("year").alias("race_year"))
     keys = ["raceId", "driverId", "lap"]
     rows = (lagged.where(F.col("lap") >= 3)
             .join(pace, ["raceId", "lap"], "left")
-            .join(in_lap, keys, "left").join(out_lap, keys, "left")
-            .join(prev_in.dropDuplicates(keys), keys, "left")
+            .join(out_lap, keys, "left")
+            .join(stop_laps, ["raceId", "driverId"], "left")
             .join(races, "raceId", "inner"))
+    stops_before = F.size(F.filter(F.coalesce("stop_laps", F.array().cast("array<int>")),
+                                   lambda x: x < F.col("lap")))
     return rows.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
         "race_year", F.col("ms").alias("actual_ms"), "prev_ms",
         F.coalesce("prev3_ms", "prev_ms").alias("prev3_ms"), "best_so_far",
         F.coalesce("race_pace", "prev_ms").alias("race_pace"),
         F.col("lap").cast("double").alias("lap_f"),
-        F.coalesce("in_lap", F.lit(0.0)).alias("in_lap"),
         F.coalesce("out_lap", F.lit(0.0)).alias("out_lap"),
-        F.coalesce("prev_in_lap", F.lit(0.0)).alias("prev_in_lap")
+        stops_before.cast("double").alias("stops_before")
     ).where(F.col("prev_ms").isNotNull())
 
 
