@@ -143,3 +143,64 @@ def test_load_without_source_label(spark, tmp_path):
     assert stored.columns == ["constructor_id", "constructor_ref", "name", "nationality",
                               "ingestion_date"]
     assert stored.first().name == "Arrow "
+
+
+def test_json_key_case_and_unknown_keys(spark, tmp_path):
+    path = tmp_path / "teams.json"
+    path.write_text('{"ID": 1, "name": "A", "extra": true}\n{"id": 2, "name": "B"}\n')
+    rows = set(map(tuple, readers.read_json(spark, str(path), "id INT, name STRING").collect()))
+    assert rows == {(None, "A"), (2, "B")}
+
+
+def test_multiline_reader_on_broken_and_line_files(spark, tmp_path):
+    truncated = tmp_path / "truncated.json"
+    truncated.write_text('[{"a": 1}, {"a": 2}')
+    assert [tuple(r) for r in readers.read_json(spark, str(truncated), "a INT",
+                                                multiline=True).collect()] == [(None,)]
+    lines = tmp_path / "lines.json"
+    lines.write_text('{"a": 1}\n{"a": 2}\n')
+    assert [r.a for r in readers.read_json(spark, str(lines), "a INT",
+                                           multiline=True).collect()] == [1]
+
+
+def test_null_partition_key_and_empty_partitioned_dataset(spark, tmp_path):
+    path = str(tmp_path / "by_key")
+    writers.write_dataset(spark.createDataFrame([(None, "a"), (1, "b")], "k INT, v STRING"),
+                          path, "k")
+    back = readers.read_parquet(spark, path, "v STRING, k INT")
+    assert set(map(tuple, back.collect())) == {("a", None), ("b", 1)}
+    empty = str(tmp_path / "empty")
+    writers.write_dataset(spark.createDataFrame([], "k INT, v STRING"), empty, "k")
+    assert readers.read_parquet(spark, empty, "v STRING, k INT").count() == 0
+
+
+def test_empty_batch_leaves_partition_table_unchanged(spark, tmp_path):
+    table = "chequered_test_db.empty_batch_target"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    location = str(tmp_path / "table")
+    writers.overwrite_partitions(
+        spark, spark.createDataFrame([(1, 10), (2, 20)], "k INT, a INT"), table, "k", location)
+    writers.overwrite_partitions(spark, spark.createDataFrame([], "k INT, a INT"), table, "k",
+                                 location)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(10, 1), (20, 2)]
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_rerun_with_fixed_clock_gives_same_rows(spark, tmp_path):
+    from chequered.plans.datasets import RACES
+    from chequered.plans.ingest import load
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "races.csv").write_text(
+        "raceId,year,round,circuitId,name,date,time,url\n"
+        "1,2020,1,1,A Grand Prix ,2020-07-05,13:10:00,u\n"
+        "2,2021,1,1,B Grand Prix,2021-07-04,\\N,u\n"
+        "2,2021,1,1,B Grand Prix,2021-07-04,\\N,u\n")
+    clock = dt.datetime(2024, 5, 6, 7, 8, 9)
+    runs = []
+    for _ in range(2):
+        out = str(tmp_path / "processed")
+        assert load(spark, RACES, str(raw), out, "feed", clock) == 3
+        runs.append(sorted(map(tuple, spark.read.parquet(f"{out}/races").collect()), key=str))
+    assert runs[0] == runs[1]
+    assert len(runs[0]) == 3
