@@ -40,6 +40,7 @@ REPORTS = {
     "driver_race_lap_stats": laps.driver_race_lap_stats_job,
     "lap_position_changes": laps.lap_position_changes_job,
     "laps_led": laps.laps_led_job,
+    "gap_to_leader": laps.gap_to_leader_job,
     "pit_stop_summary": pits.pit_stop_summary_job,
     "team_pit_stop_performance": pits.team_pit_stop_performance_job,
     "qualifying_best_times": qualifying.qualifying_best_times_job,

@@ -78,6 +78,30 @@ def laps_led(feeds: Feeds) -> DataFrame:
         F.coalesce("season_laps_led", "laps_led").cast("bigint").alias("season_laps_led"))
 
 
+def gap_to_leader(feeds: Feeds) -> DataFrame:
+    """Each car's cumulative race time and its gap to the leader after every lap.
+
+    A car's cumulative time after lap L is the sum of its laps 1..L and is
+    known only while every one of those laps is present and timed.  The
+    leader after lap L is the car with the least cumulative time among cars
+    with one; the gap is the difference in milliseconds (0 for the leader,
+    NULL when the car's own time is unknown).  Both windows are bounded: one
+    car's laps, and the cars of one race on one lap.
+    """
+    laps = unique_laps(feeds).select("raceId", "driverId", "lap", "milliseconds")
+    car = (Window.partitionBy("raceId", "driverId").orderBy("lap")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    complete = (F.count("milliseconds").over(car) == F.col("lap"))
+    cumulative = laps.select(
+        "raceId", "driverId", "lap",
+        F.when(complete, F.sum(F.col("milliseconds").cast("bigint")).over(car))
+        .alias("cumulative_ms"))
+    leader = F.min("cumulative_ms").over(Window.partitionBy("raceId", "lap"))
+    return cumulative.select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
+        "cumulative_ms", (F.col("cumulative_ms") - leader).alias("gap_ms"))
+
+
 def approx_lap_time_quantiles(feeds: Feeds, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile lap time per race (every row counts).
 
@@ -111,5 +135,9 @@ def laps_led_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return laps_led(Feeds(spark, feed_dir))
 
 
+def gap_to_leader_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return gap_to_leader(Feeds(spark, feed_dir))
+
+
 def approx_lap_time_quantiles_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return approx_lap_time_quantiles(Feeds(spark, feed_dir))

@@ -30,7 +30,7 @@ def test_no_python_in_plans(spark, small_dir, job):
 
 
 @pytest.mark.parametrize("job", [laps.fastest_lap_per_race_job, laps.driver_race_lap_stats_job,
-                                 laps.lap_position_changes_job,
+                                 laps.lap_position_changes_job, laps.gap_to_leader_job,
                                  laps.approx_lap_time_quantiles_job],
                          ids=lambda j: j.__name__)
 def test_lap_jobs_shuffle_laps_once(spark, small_dir, job):
