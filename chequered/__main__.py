@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import argparse
 
-from chequered.plans import (laps, models, pits, qualifying, quality, records, reports, seasons,
-                             teammates)
+from chequered.plans import (championship, laps, models, pits, qualifying, quality, records,
+                             reports, seasons, teammates)
 from chequered.plans.ingest import load_all
 from chequered.plans.tables import RacingTables
 from chequered.session import build_session
@@ -28,6 +28,7 @@ REPORTS = {
     "constructor_standings": reports.constructor_standings_job,
     "team_all_time_points": reports.team_all_time_points_job,
     "championship_leaders": reports.championship_leaders_job,
+    "championship_decider": championship.championship_decider_job,
     "race_winners": records.race_winners_job,
     "driver_career_totals": records.driver_career_totals_job,
     "circuit_history": records.circuit_history_job,

@@ -29,8 +29,21 @@ def running_totals(df: DataFrame, keys: Sequence[str], date: str, tie: str,
 
     Rows are ordered by ``date`` (NULL last) then ``tie`` within each
     ``keys`` group; each output is the sum of the measure over the rows up to
-    and including the current one.  ``(keys, date, tie)`` must identify a row.
+    and including the current one.  ``(keys, date, tie)`` must identify a row
+    and ``keys`` must not be NULL.
     """
+    return _two_level(df, keys, date, tie, measures, "sum")
+
+
+def running_max(df: DataFrame, keys: Sequence[str], date: str, tie: str,
+                measures: dict[str, Column]) -> DataFrame:
+    """Like :func:`running_totals`, with running maxima (NULL values skipped)."""
+    return _two_level(df, keys, date, tie, measures, "max")
+
+
+def _two_level(df: DataFrame, keys: Sequence[str], date: str, tie: str,
+               measures: dict[str, Column], how: str) -> DataFrame:
+    agg = F.sum if how == "sum" else F.max
     keys = list(keys)
     base = df.withColumn(_LAST, F.col(date).isNull()).withColumn(
         _DAY, F.coalesce(F.col(date), F.lit("9999-12-31").cast("date")))
@@ -38,16 +51,18 @@ def running_totals(df: DataFrame, keys: Sequence[str], date: str, tie: str,
         base = base.withColumn(f"__v_{name}", value)
     day_keys = [*keys, _LAST, _DAY]
     per_day = base.groupBy(*day_keys).agg(
-        *[F.sum(f"__v_{name}").alias(f"__d_{name}") for name in measures])
+        *[agg(f"__v_{name}").alias(f"__d_{name}") for name in measures])
     days = Window.partitionBy(*keys).orderBy(_LAST, _DAY).rowsBetween(
         Window.unboundedPreceding, -1)
     before = per_day.select(*day_keys, *[
-        F.coalesce(F.sum(f"__d_{name}").over(days), F.lit(0)).alias(f"__b_{name}")
-        for name in measures])
+        agg(f"__d_{name}").over(days).alias(f"__b_{name}") for name in measures])
     within = Window.partitionBy(*day_keys).orderBy(tie).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     joined = base.join(before, day_keys, "inner")
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"__b_{name}") + F.sum(f"__v_{name}").over(within)).alias(name)
-          for name in measures])
+    if how == "sum":
+        outputs = [(F.coalesce(F.col(f"__b_{name}"), F.lit(0))
+                    + F.sum(f"__v_{name}").over(within)).alias(name) for name in measures]
+    else:
+        outputs = [F.greatest(F.col(f"__b_{name}"), F.max(f"__v_{name}").over(within))
+                   .alias(name) for name in measures]
+    return joined.select(*df.columns, *outputs)
