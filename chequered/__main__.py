@@ -48,6 +48,7 @@ REPORTS = {
     "pole_to_win_conversion": qualifying.pole_to_win_conversion_job,
     "teammate_race_duel": teammates.teammate_race_duel_job,
     "teammate_components": teammates.teammate_components_job,
+    "qualifying_teammate_gap": teammates.qualifying_teammate_gap_job,
     "orphan_results_report": quality.orphan_results_report_job,
     "driver_skill_ratings": models.driver_skill_ratings_job,
 }

@@ -49,3 +49,38 @@ def test_lap_time_quantiles_within_one_percent_of_rank(spark, request, tables):
             assert first < last, "quantile is not one of the race's values"
             target = fraction * n
             assert first - slack <= target <= last + slack, (row.race_id, value, fraction)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_qualifying_teammate_gap_against_exact_gaps(spark, request, tables):
+    from chequered.plans.teammates import qualifying_teammate_gap
+    feed_dir = request.getfixturevalue(tables)
+    parse = """CASE WHEN regexp_full_match({c}, '[0-9]+:[0-5][0-9]\\.[0-9]{{3}}')
+                    THEN TRY_CAST(split_part({c}, ':', 1) AS BIGINT) * 60000
+                         + TRY_CAST(replace(split_part({c}, ':', 2), '.', '') AS BIGINT) END"""
+    rows = duckdb.sql(f"""
+        WITH q AS (SELECT * FROM read_parquet('{feed_dir}/qualifying.parquet')
+                   QUALIFY row_number() OVER (PARTITION BY qualifyId) = 1),
+        cars AS (
+          SELECT ra.year, q.raceId, q.constructorId, q.driverId,
+                 min(least({parse.format(c='q1')}, {parse.format(c='q2')},
+                           {parse.format(c='q3')})) AS ms
+          FROM q JOIN read_parquet('{feed_dir}/races.parquet') ra ON q.raceId = ra.raceId
+          WHERE q.constructorId IS NOT NULL
+          GROUP BY ALL HAVING ms IS NOT NULL)
+        SELECT a.year, a.constructorId, a.driverId, b.driverId, a.ms - b.ms
+        FROM cars a JOIN cars b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+             AND a.driverId < b.driverId""").fetchall()
+    gaps = defaultdict(list)
+    for year, team, a, b, gap in rows:
+        gaps[(year, team, a, b)].append(gap)
+    got = {(r.race_year, r.constructor_id, r.driver_a, r.driver_b): r
+           for r in qualifying_teammate_gap(Feeds(spark, feed_dir)).collect()}
+    assert got.keys() == gaps.keys()
+    for key, values in gaps.items():
+        row, ordered, n = got[key], sorted(values), len(values)
+        assert row.races == n
+        assert abs(row.mean_gap_ms - sum(values) / n) < 1e-6
+        first = bisect.bisect_left(ordered, row.median_gap_ms)
+        last = bisect.bisect_right(ordered, row.median_gap_ms)
+        assert first < last and first - max(0.01 * n, 1) <= 0.5 * n <= last + max(0.01 * n, 1)
