@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.relational import dedupe
-from chequered.plans.common import unique_pit_stops
+from chequered.plans.common import unique_laps, unique_pit_stops
 from chequered.plans.tables import Feeds
 
 
@@ -42,11 +42,39 @@ def team_pit_stop_performance(feeds: Feeds) -> DataFrame:
         F.min("milliseconds").alias("best_ms"))
 
 
+def pit_stop_position_change(feeds: Feeds) -> DataFrame:
+    """Places gained or lost across each pit stop.
+
+    For a stop at the end of lap L, compares the car's position at the end of
+    lap L-1 with its position at the end of lap L+1 (the out-lap): positive
+    ``places_change`` means places gained.  Positions are NULL where that
+    lap has no positioned row.  The neighbouring laps are read with a window
+    over one car's laps, inside the race clustering of the lap times.
+    """
+    laps = unique_laps(feeds).select("raceId", "driverId", "lap", "position")
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    around = laps.select(
+        "raceId", "driverId", "lap",
+        F.when(F.lag("lap").over(car) == F.col("lap") - 1, F.lag("position").over(car))
+        .alias("position_before"),
+        F.when(F.lead("lap").over(car) == F.col("lap") + 1, F.lead("position").over(car))
+        .alias("position_after"))
+    stops = unique_pit_stops(feeds).select("raceId", "driverId", "stop", "lap", "milliseconds")
+    return stops.join(around, ["raceId", "driverId", "lap"], "left").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
+        "milliseconds", "position_before", "position_after",
+        (F.col("position_before") - F.col("position_after")).alias("places_change"))
+
+
 # Jobs over raw feeds landed as Parquet under a folder.
 
 def pit_stop_summary_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return pit_stop_summary(Feeds(spark, feed_dir))
 
 
+def pit_stop_position_change_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return pit_stop_position_change(Feeds(spark, feed_dir))
+
+
 def team_pit_stop_performance_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return team_pit_stop_performance(Feeds(spark, feed_dir))
