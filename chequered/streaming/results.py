@@ -68,7 +68,7 @@ def standings_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_standings(spark: SparkSession, source_dir: str, reference: RacingTables,
+def start_standings(spark: SparkSession, source_dir: str, static_tables: RacingTables,
                     table_dir: str, checkpoint_dir: str, available_now: bool = True,
                     interval: str = "30 seconds",
                     files_per_batch: int | None = 1) -> StreamingQuery:
@@ -83,8 +83,8 @@ def start_standings(spark: SparkSession, source_dir: str, reference: RacingTable
     raw = _results_stream(spark, source_dir, files_per_batch)
     streamed = RacingTables.from_frames({
         "results": conform(RESULTS, raw),
-        "races": reference.races, "circuits": reference.circuits,
-        "drivers": reference.drivers, "constructors": reference.constructors,
+        "races": static_tables.races, "circuits": static_tables.circuits,
+        "drivers": static_tables.drivers, "constructors": static_tables.constructors,
     })
     wide = race_results(streamed)
     totals = totals_and_wins(wide, ["race_year", "driver_name", "driver_nationality", "team"])
