@@ -125,3 +125,10 @@ def test_publish_reports_stores_three_tables(spark, golden, tmp_path):
         "race_results": 9, "driver_standings": 7, "constructor_standings": 4}
     again = reports.publish_reports(spark, golden, str(tmp_path), RUN_TIME).collect()
     assert sorted(again) == sorted(counts)
+
+
+def test_command_line_report(spark, small_dir, tmp_path):
+    from chequered.__main__ import main
+    out = str(tmp_path / "calendar")
+    main(["report", "season_calendar", "--feeds", small_dir, "--out", out])
+    assert spark.read.parquet(out).count() == 77
