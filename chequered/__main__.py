@@ -45,6 +45,7 @@ REPORTS = {
     "pit_stop_summary": pits.pit_stop_summary_job,
     "team_pit_stop_performance": pits.team_pit_stop_performance_job,
     "pit_stop_position_change": pits.pit_stop_position_change_job,
+    "pit_undercut_attempts": pits.pit_undercut_attempts_job,
     "qualifying_best_times": qualifying.qualifying_best_times_job,
     "pole_to_win_conversion": qualifying.pole_to_win_conversion_job,
     "teammate_race_duel": teammates.teammate_race_duel_job,

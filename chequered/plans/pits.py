@@ -66,6 +66,53 @@ def pit_stop_position_change(feeds: Feeds) -> DataFrame:
         (F.col("position_before") - F.col("position_after")).alias("places_change"))
 
 
+UNDERCUT_WINDOW = 5
+
+
+def pit_undercut_attempts(feeds: Feeds, window: int = UNDERCUT_WINDOW) -> DataFrame:
+    """Undercut attempts: a car pits and the car directly ahead pits soon after.
+
+    For a stop of car A at the end of lap L, the rival is the car one place
+    ahead of A at the end of lap L-1.  If the rival's next stop comes at the
+    end of a lap M with L < M <= L + ``window``, the attempt is reported with
+    both cars' positions at the end of lap M+1 (after the rival's out-lap)
+    and ``succeeded``: A is then ahead (NULL when a position is missing).
+    Every join stays within one race and involves a handful of stops.
+    """
+    laps = (unique_laps(feeds).where(F.col("position").isNotNull())
+            .select("raceId", "driverId", "lap", "position"))
+    stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap").distinct()
+    before = laps.select("raceId", F.col("driverId").alias("driver_id"),
+                         (F.col("lap") + 1).alias("stop_lap"),
+                         F.col("position").alias("position_before"))
+    ahead = laps.select("raceId", F.col("driverId").alias("rival_id"),
+                        (F.col("lap") + 1).alias("stop_lap"),
+                        (F.col("position") + 1).alias("position_before"))
+    attempts = (stops.select("raceId", F.col("driverId").alias("driver_id"),
+                             F.col("lap").alias("stop_lap"))
+                .join(before, ["raceId", "driver_id", "stop_lap"], "inner")
+                .join(ahead, ["raceId", "stop_lap", "position_before"], "inner"))
+    rival_stops = stops.select("raceId", F.col("driverId").alias("rival_id"),
+                               F.col("lap").alias("rival_stop_lap"))
+    answered = (attempts.join(rival_stops, ["raceId", "rival_id"], "inner")
+                .where((F.col("rival_stop_lap") > F.col("stop_lap"))
+                       & (F.col("rival_stop_lap") <= F.col("stop_lap") + window))
+                .groupBy("raceId", "driver_id", "stop_lap", "rival_id")
+                .agg(F.min("rival_stop_lap").alias("rival_stop_lap")))
+    after = laps.select("raceId", F.col("driverId").alias("driver_id"),
+                        (F.col("lap") - 1).alias("rival_stop_lap"),
+                        F.col("position").alias("position_after"))
+    rival_after = laps.select("raceId", F.col("driverId").alias("rival_id"),
+                              (F.col("lap") - 1).alias("rival_stop_lap"),
+                              F.col("position").alias("rival_position_after"))
+    return (answered.join(after, ["raceId", "driver_id", "rival_stop_lap"], "left")
+            .join(rival_after, ["raceId", "rival_id", "rival_stop_lap"], "left")
+            .select(F.col("raceId").alias("race_id"), "driver_id", "stop_lap", "rival_id",
+                    "rival_stop_lap", "position_after", "rival_position_after",
+                    (F.col("position_after") < F.col("rival_position_after"))
+                    .alias("succeeded")))
+
+
 # Jobs over raw feeds landed as Parquet under a folder.
 
 def pit_stop_summary_job(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -76,5 +123,9 @@ def pit_stop_position_change_job(spark: SparkSession, feed_dir: str) -> DataFram
     return pit_stop_position_change(Feeds(spark, feed_dir))
 
 
+def pit_undercut_attempts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return pit_undercut_attempts(Feeds(spark, feed_dir))
+
+
 def team_pit_stop_performance_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return team_pit_stop_performance(Feeds(spark, feed_dir))
