@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequered.plans.datasets import LAP_TIMES, conform
-from chequered.streaming.sinks import batch_log_writer
-
-
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval)
+from chequered.streaming.sinks import batch_log_writer, start_with_trigger
 
 
 def start_lap_times_ingest(spark: SparkSession, watch_dir: str, processed_dir: str,
@@ -33,7 +28,7 @@ def start_lap_times_ingest(spark: SparkSession, watch_dir: str, processed_dir: s
     conformed = conform(LAP_TIMES, raw.csv(watch_dir), label)
     writer = (conformed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", processed_dir))
-    return _trigger(writer, available_now, interval).start()
+    return start_with_trigger(writer, available_now, interval)
 
 
 def read_ingested_lap_times(spark: SparkSession, processed_dir: str) -> DataFrame:
@@ -75,7 +70,7 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
     writer = (positions.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(batch_log_writer(table_dir, ["race_id", "driver_id"])))
-    return _trigger(writer, available_now, interval).start()
+    return start_with_trigger(writer, available_now, interval)
 
 
 def read_live_positions(spark: SparkSession, table_dir: str) -> DataFrame:

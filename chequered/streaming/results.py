@@ -12,7 +12,7 @@ from chequered.operators.relational import rank_within, standings_order, totals_
 from chequered.plans.datasets import RESULTS, conform
 from chequered.plans.reports import DRIVER_STANDINGS_COLUMNS, race_results
 from chequered.plans.tables import RacingTables
-from chequered.streaming.sinks import batch_log_writer, read_latest
+from chequered.streaming.sinks import batch_log_writer, read_latest, start_with_trigger
 
 UPSERT_SCHEMA = ("result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
                  "position INT, position_text STRING, points FLOAT, laps INT, milliseconds INT")
@@ -27,12 +27,6 @@ def _results_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return stream.parquet(source_dir)
 
 
-def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval)
-    return writer.start()
-
-
 def start_results_upsert(spark: SparkSession, source_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          interval: str = "10 seconds",
@@ -51,7 +45,7 @@ def start_results_upsert(spark: SparkSession, source_dir: str, table_dir: str,
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(batch_log_writer(table_dir, ["result_id"])))
-    return _start(writer, available_now, interval)
+    return start_with_trigger(writer, available_now, interval)
 
 
 def read_upserted_results(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -91,7 +85,7 @@ def start_standings(spark: SparkSession, source_dir: str, static_tables: RacingT
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(standings_writer(table_dir)))
-    return _start(writer, available_now, interval)
+    return start_with_trigger(writer, available_now, interval)
 
 
 def read_stream_standings(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
+def start_with_trigger(writer, available_now: bool, interval: str):
+    """Start a stream that drains what is available and stops, or runs on ``interval``."""
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=interval).start()
+
+
 def batch_log_writer(path: str, keys: Sequence[str] | None = None
                      ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to its own log folder.
