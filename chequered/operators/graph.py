@@ -7,8 +7,10 @@ group size, and a hot group may be huge - labels travel through the groups:
 each round a group takes the least label of its members and each member the
 least label of its groups.  Both steps are ordinary aggregations with
 partial aggregation, so a hot group costs one partial row per task.
-Labels are checkpointed every round, keeping the plan short and making a
-lost executor recompute one round at most.
+Each round's labels are written to a folder shared by the cluster and read
+back, which keeps the plan the same size every round (a checkpointed frame
+keeps constraints of the plan it came from, and those grow round by round)
+and makes a lost executor recompute one round at most.
 """
 
 from __future__ import annotations
@@ -18,31 +20,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chequered.session import new_work_dir
+
 
 def min_label_components(memberships: DataFrame, member: str, group: Sequence[str],
-                         max_rounds: int = 200, checkpoint_every: int = 1) -> DataFrame:
+                         max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
     """Label every member with the least member id of its component.
 
     ``memberships`` holds one row per (member, group columns); duplicates are
     removed.  Returns ``member, component_id``.  Iterates until no label
-    changes; raises if ``max_rounds`` is reached first.
+    changes; raises if ``max_rounds`` is reached first.  Rounds are stored
+    under ``work_dir`` (default: a fresh folder of the session's shared root).
     """
+    spark = memberships.sparkSession
+    root = (work_dir or new_work_dir(spark, "components")).rstrip("/")
     group = list(group)
-    edges = memberships.select(member, *group).distinct().checkpoint()
-    labels = edges.select(member).distinct().withColumn("label", F.col(member))
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        group_labels = (edges.join(labels, member, "inner")
+    memberships.select(member, *group).distinct().write.parquet(f"{root}/edges")
+    edges = spark.read.parquet(f"{root}/edges")
+    labels = edges.select(member).distinct().select(
+        member, F.col(member).alias("label"), F.lit(True).alias("changed"))
+    for round_no in range(max_rounds + 1):
+        path = f"{root}/labels/{round_no}"
+        labels.write.parquet(path)
+        stored = spark.read.parquet(path)
+        if round_no > 0 and stored.where("changed").limit(1).count() == 0:
+            return stored.select(member, F.col("label").alias("component_id"))
+        current = stored.select(member, "label")
+        group_labels = (edges.join(current, member, "inner")
                         .groupBy(*group).agg(F.min("label").alias("label")))
         offered = (edges.join(group_labels, group, "inner")
                    .groupBy(member).agg(F.min("label").alias("offered")))
-        updated = (labels.join(offered, member, "left")
-                   .select(member, F.least("label", "offered").alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select(member, "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "component_id")
+        labels = current.join(offered, member, "left").select(
+            member, F.least("label", "offered").alias("label"),
+            F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("changed"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
