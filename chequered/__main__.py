@@ -66,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     publish = commands.add_parser("publish", help="rebuild the presentation tables")
     publish.add_argument("--processed", required=True)
     publish.add_argument("--presentation", required=True)
+    publish.add_argument("--by-season", action="store_true",
+                         help="store the wide results table in one folder per season")
     report = commands.add_parser("report", help="run one analytics job")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--feeds", required=True)
@@ -77,7 +79,8 @@ def main(argv: list[str] | None = None) -> None:
         load_all(spark, args.raw, args.processed, args.label).show(truncate=False)
     elif args.command == "publish":
         tables = RacingTables.from_processed(spark, args.processed)
-        reports.publish_reports(spark, tables, args.presentation).show(truncate=False)
+        reports.publish_reports(spark, tables, args.presentation,
+                                race_results_by_season=args.by_season).show(truncate=False)
     else:
         REPORTS[args.name](spark, args.feeds).write.mode("overwrite").parquet(args.out)
 

@@ -121,15 +121,20 @@ def team_all_time_points(t: RacingTables, team: str | None = None) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, t: RacingTables, presentation_root: str,
-                    run_time: dt.datetime | None = None) -> DataFrame:
+                    run_time: dt.datetime | None = None,
+                    race_results_by_season: bool = False) -> DataFrame:
     """Rebuild and store race_results, driver_standings and constructor_standings.
 
     The standings read the stored race_results, so the joins run once.  Each
     table is replaced whole; the result lists each table with its row count.
+    With ``race_results_by_season`` the wide table is stored in one folder
+    per season, so readers filtering on a season skip the other folders.
     """
     root = presentation_root.rstrip("/")
-    writers.write_dataset(race_results(t, run_time), f"{root}/race_results")
-    stored = readers.read_parquet(spark, f"{root}/race_results", RACE_RESULTS_SCHEMA)
+    writers.write_dataset(race_results(t, run_time), f"{root}/race_results",
+                          "race_year" if race_results_by_season else None)
+    stored = readers.read_parquet(spark, f"{root}/race_results", RACE_RESULTS_SCHEMA).select(
+        *RACE_RESULTS_COLUMNS)
     writers.write_dataset(driver_standings(stored), f"{root}/driver_standings")
     writers.write_dataset(constructor_standings(stored), f"{root}/constructor_standings")
     counts = []

@@ -132,3 +132,14 @@ def test_command_line_report(spark, small_dir, tmp_path):
     out = str(tmp_path / "calendar")
     main(["report", "season_calendar", "--feeds", small_dir, "--out", out])
     assert spark.read.parquet(out).count() == 77
+
+
+def test_wide_table_stored_by_season_prunes_on_season(spark, golden, tmp_path):
+    root = str(tmp_path / "presentation")
+    counts = reports.publish_reports(spark, golden, root, RUN_TIME, race_results_by_season=True)
+    assert {r.dataset: r.rows for r in counts.collect()}["race_results"] == 9
+    stored = spark.read.schema(reports.RACE_RESULTS_SCHEMA).parquet(f"{root}/race_results")
+    season = stored.where(F.col("race_year") == 2019)
+    plan = season._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(race_year" in plan
+    assert season.count() == 1
