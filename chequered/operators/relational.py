@@ -94,16 +94,34 @@ def totals_and_wins(df: DataFrame, keys: Sequence[str], measure: str = "points",
     )
 
 
-def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                name: str = "rank") -> DataFrame:
-    """Competition rank inside each partition: full ties share a rank, then a gap."""
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.rank().over(window))
-
-
-def standings_order(points: str = "total_points", wins: str = "wins") -> list[Column]:
-    """Points descending with NULL last, then wins descending."""
-    return [F.col(points).desc_nulls_last(), F.col(wins).desc_nulls_last()]
+def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                descending: bool = True, name: str = "rank") -> DataFrame:
+    """Competition rank inside each partition: full ties share a rank, then a gap.
+
+    Rows are ordered by the ``order_by`` columns, each descending (NULL
+    last) or ascending (NULL first).  The rank of a row is one plus the
+    number of rows of its partition that come strictly before it, so it is
+    computed from a histogram of the distinct ordering values: rows are
+    counted per (partition, values) with partial aggregation, the small
+    histogram is ranked, and ranks are joined back on the values (NULL-safe).
+    No task ever holds a whole partition, however many rows share it.
+    """
+    keys = [*partition_by, *order_by]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    ordering = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first()
+                for c in order_by]
+    earlier = Window.partitionBy(*partition_by).orderBy(*ordering).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        *[F.col(c).alias(f"__k_{c}") for c in keys],
+        (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) + 1).cast("int").alias(name))
+    condition = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in keys]
+    return df.join(ranks, condition, "inner").drop(*[f"__k_{c}" for c in keys])
+
+
+def standings_order(points: str = "total_points", wins: str = "wins") -> list[str]:
+    """Standings order: points, then wins, both descending (NULL points last)."""
+    return [points, wins]
 
 
 def sort_by(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:

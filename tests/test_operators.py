@@ -77,3 +77,16 @@ def test_split_by_rules_adds_up_and_keeps_one_copy(spark):
     assert failing == [(1, 10, "duplicate"), (1, 10, "duplicate"),
                        (2, -1, "negative"), (2, -1, "negative")]
     assert len(passing) + len(failing) == len(rows)
+
+
+def test_histogram_rank_equals_window_rank(spark):
+    from chequered.operators.relational import rank_within
+    rng = random.Random(11)
+    rows = [(rng.choice([2020, 2021, None]), i, rng.choice([None, 0.0, 0.5, 4.0, 10.0]),
+             rng.randrange(3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "season INT, id INT, points DOUBLE, wins INT")
+    got = rank_within(df, ["season"], ["points", "wins"])
+    window = Window.partitionBy("season").orderBy(F.col("points").desc_nulls_last(),
+                                                  F.col("wins").desc_nulls_last())
+    want = df.withColumn("rank", F.rank().over(window))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
