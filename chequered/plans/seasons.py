@@ -7,7 +7,7 @@ row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.operators.relational import rank_within, standings_order, totals_and_wins
@@ -44,11 +44,18 @@ def points_by_nationality_season(wide: DataFrame) -> DataFrame:
 
 
 def constructor_points_share(team_standings: DataFrame) -> DataFrame:
-    """Each team's share of the season's points (window over a season's teams)."""
-    season_total = F.sum("total_points").over(Window.partitionBy("race_year"))
+    """Each team's share of the season's points.
+
+    Season totals come from a partial aggregation joined back (one row per
+    season), not from a window holding every team of a season.
+    """
+    totals = team_standings.groupBy("race_year").agg(
+        F.sum("total_points").alias("__season_total"))
+    season_total = F.col("__season_total")
     share = F.when((season_total != 0) & F.col("total_points").isNotNull(),
                    F.col("total_points") / season_total)
-    return team_standings.select("race_year", "team", "total_points", share.alias("share"))
+    return (team_standings.join(totals, "race_year", "left")
+            .select("race_year", "team", "total_points", share.alias("share")))
 
 
 def standings_reconciliation(wide: DataFrame, driver_table: DataFrame,
