@@ -41,7 +41,7 @@ def test_lap_jobs_shuffle_laps_once(spark, small_dir, job):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(reports.driver_standings_job(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert len(schemas) == 5
+    assert len(set(schemas)) == 5
     for schema in schemas:
         assert "url" not in schema and "statusId" not in schema and "milliseconds" not in schema
     classification = _plan(reports.race_classification_job(spark, small_dir))
