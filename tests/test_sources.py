@@ -59,6 +59,11 @@ def test_static_partitioned_overwrite_drops_absent_partitions(spark, tmp_path):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     back = readers.read_parquet(spark, path, "v STRING, k INT")
     assert sorted((r.k, r.v) for r in back.collect()) == [(2, "c"), (3, "d")]
+    folders = sorted(p.name for p in (tmp_path / "races").iterdir() if p.is_dir())
+    assert folders == ["k=2", "k=3"]
+    for folder in folders:
+        files = [p for p in (tmp_path / "races" / folder).iterdir() if p.suffix == ".parquet"]
+        assert len(files) == 1
 
 
 def test_partition_upsert_keeps_other_partitions_and_matches_by_name(spark, tmp_path):
