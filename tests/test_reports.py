@@ -143,3 +143,23 @@ def test_wide_table_stored_by_season_prunes_on_season(spark, golden, tmp_path):
     plan = season._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(race_year" in plan
     assert season.count() == 1
+
+
+def test_reports_from_the_processed_zone(spark, golden, tmp_path):
+    from chequered.plans.datasets import read_processed
+    from chequered.sources.writers import write_dataset
+    root = str(tmp_path / "processed")
+    for name in ("circuits", "races", "constructors", "drivers", "results"):
+        write_dataset(golden[name], f"{root}/{name}", SPECS[name].partition_by)
+    assert read_processed(spark, SPECS["races"], root).columns == SPECS["races"].output_columns
+    stored = RacingTables.from_processed(spark, root)
+    want = sorted(map(tuple, reports.driver_standings(reports.race_results(golden)).collect()),
+                  key=str)
+    got = sorted(map(tuple, reports.driver_standings(reports.race_results(stored)).collect()),
+                 key=str)
+    assert got == want
+    one_race = reports.race_classification(reports.race_results(stored), 2020,
+                                           "Harbour Grand Prix")
+    assert [r.points for r in one_race.collect()] == [10.0, 4.0, 0.0, None]
+    plan = one_race._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
