@@ -146,7 +146,8 @@ def distinct_value_list(df: DataFrame, column: str, limit: int = 10_000) -> list
     return values
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] | None = None) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str],
+           cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``; used where rows equal on ``keys`` are copies.
 
     With ``cluster_by`` (a subset of ``keys``) the rows are first

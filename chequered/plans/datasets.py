@@ -34,7 +34,8 @@ class FeedSpec:
     schema: str
     header: bool = False          # CSV: skip the first line of every file
     multiline: bool = False       # JSON: whole documents instead of lines
-    columns: tuple = ()           # name or (output, source name | LABEL | RUN_TIME | Column factory)
+    # Each entry: a name, or (output, source name | LABEL | RUN_TIME | Column factory).
+    columns: tuple = ()
     partition_by: str | None = None
     output_schema: str = ""
     options: dict = field(default_factory=dict)

@@ -20,7 +20,8 @@ def sql_text(name: str) -> str:
 def duckdb_rows(feed_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for feed in FEEDS:
-        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{feed_dir}/{feed}.parquet')")
+        con.execute(f"CREATE VIEW {feed} AS "
+                    f"SELECT * FROM read_parquet('{feed_dir}/{feed}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

@@ -19,7 +19,8 @@ def test_running_totals_equal_a_plain_window(spark):
     rows = []
     for key in range(4):
         for tie in range(60):
-            day = None if rng.random() < 0.1 else dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(20))
+            day = (None if rng.random() < 0.1
+                   else dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(20)))
             rows.append((key % 2, key, day, tie, rng.choice([None, 1.5, 2.0, -1.0])))
     df = spark.createDataFrame(rows, "a INT, b INT, d DATE, t INT, v DOUBLE")
     got = running_totals(df, ["a", "b"], "d", "t",
