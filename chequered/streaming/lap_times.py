@@ -41,10 +41,11 @@ POSITIONS_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT
 
 
 def latest_lap_per_car(laps: DataFrame) -> DataFrame:
-    """Greatest lap seen per car with that lap's position and time.
+    """Greatest lap seen per car with that lap's position and time (batch form).
 
     ``max`` over ``struct(lap, ...)`` is an order-independent merge, so late
-    rows for earlier laps and repeated rows cannot change the result.
+    rows for earlier laps and repeated rows cannot change the result; the
+    live stream converges to this table over the rows it has seen.
     """
     latest = laps.groupBy(F.col("raceId").alias("race_id"),
                           F.col("driverId").alias("driver_id")).agg(
@@ -57,19 +58,34 @@ def latest_lap_per_car(laps: DataFrame) -> DataFrame:
 def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          interval: str = "10 seconds",
-                         files_per_batch: int | None = 1) -> StreamingQuery:
+                         files_per_batch: int | None = 1, state_window: str = "1 day",
+                         state_retention: str = "1 hour") -> StreamingQuery:
     """Track each car's latest lap from lap-time Parquet files arriving in ``source_dir``.
 
-    The per-car state lives in the checkpointed state store; every batch
-    emits the cars it changed (update mode) into an idempotent batch log.
+    Per-car state lives in the checkpointed state store, keyed by car and by
+    the processing-time ``state_window`` in which its rows arrived; a
+    watermark drops the state of windows closed for longer than
+    ``state_retention``, so state stays bounded by the cars seen recently.
+    Every batch emits the cars it changed (update mode) into an idempotent
+    batch log, and :func:`read_live_positions` merges the log by greatest
+    lap, so a car's rows split over two windows still give one row.
     """
     stream = spark.readStream.schema(LAP_TIMES.schema)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    positions = latest_lap_per_car(stream.parquet(source_dir))
+    arrivals = (stream.parquet(source_dir)
+                .withColumn("__seen", F.current_timestamp())
+                .withWatermark("__seen", state_retention))
+    latest = arrivals.groupBy(F.window("__seen", state_window),
+                              F.col("raceId").alias("race_id"),
+                              F.col("driverId").alias("driver_id")).agg(
+        F.max(F.struct("lap", "position", "milliseconds")).alias("latest"))
+    positions = latest.select("race_id", "driver_id", F.col("latest.lap").alias("last_lap"),
+                              F.col("latest.position").alias("position"),
+                              F.col("latest.milliseconds").alias("milliseconds"))
     writer = (positions.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_log_writer(table_dir, ["race_id", "driver_id"])))
+              .foreachBatch(batch_log_writer(table_dir)))
     return start_with_trigger(writer, available_now, interval)
 
 

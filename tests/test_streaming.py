@@ -32,6 +32,9 @@ def test_live_positions_ignore_late_and_repeated_rows(spark, tmp_path):
     rows = {(r.race_id, r.driver_id): (r.last_lap, r.position, r.milliseconds)
             for r in lap_streams.read_live_positions(spark, table).collect()}
     assert rows == {(1, 1): (3, None, 88000), (1, 2): (2, 2, None)}
+    batch = lap_streams.latest_lap_per_car(spark.read.schema(LAP_TIMES).parquet(watch))
+    assert {(r.race_id, r.driver_id): (r.last_lap, r.position, r.milliseconds)
+            for r in batch.collect()} == rows
 
 
 def _result(result_id, race, driver, points):
