@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequered.plans.datasets import LAP_TIMES, conform
-from chequered.streaming.sinks import batch_log_writer, start_with_trigger
+from chequered.streaming.sinks import LOG_COLUMNS, batch_log_writer, start_with_trigger
 
 
 def start_lap_times_ingest(spark: SparkSession, watch_dir: str, processed_dir: str,
@@ -95,7 +95,7 @@ def read_live_positions(spark: SparkSession, table_dir: str) -> DataFrame:
     Merging by greatest lap rather than by latest batch gives the same table
     and stays right whatever order the batches were written in.
     """
-    log = spark.read.schema(f"{POSITIONS_SCHEMA}, batch_id BIGINT").parquet(table_dir)
+    log = spark.read.schema(f"{POSITIONS_SCHEMA}, {LOG_COLUMNS}").parquet(table_dir)
     latest = log.groupBy("race_id", "driver_id").agg(
         F.max(F.struct("last_lap", "position", "milliseconds")).alias("row"))
     return latest.select("race_id", "driver_id", "row.last_lap", "row.position",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from chequered.operators.relational import rank_within, standings_order, totals_
 from chequered.plans.datasets import RESULTS, conform
 from chequered.plans.reports import DRIVER_STANDINGS_COLUMNS, race_results
 from chequered.plans.tables import RacingTables
-from chequered.streaming.sinks import batch_log_writer, read_latest, start_with_trigger
+from chequered.streaming.sinks import (ATTEMPT, BATCH, LOG_COLUMNS, batch_log_writer,
+                                       read_latest, start_with_trigger)
 
 UPSERT_SCHEMA = ("result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
                  "position INT, position_text STRING, points FLOAT, laps INT, milliseconds INT")
@@ -54,11 +56,18 @@ def read_upserted_results(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def standings_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function ranking the complete season totals and replacing the table."""
+    """``foreachBatch`` function storing each batch's ranked standings as a new snapshot.
+
+    Every attempt writes to a fresh ``batch_id=<n>/attempt=<uuid>`` folder, so
+    nothing is deleted and a replayed batch only adds an identical snapshot.
+    """
+    root = table_dir.rstrip("/")
+
     def write(totals: DataFrame, batch_id: int) -> None:
         ranked = rank_within(totals, ["race_year"], standings_order()).select(
             *DRIVER_STANDINGS_COLUMNS)
-        ranked.write.mode("overwrite").parquet(table_dir)
+        ranked.write.mode("errorifexists").parquet(
+            f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
     return write
 
 
@@ -89,4 +98,10 @@ def start_standings(spark: SparkSession, source_dir: str, static_tables: RacingT
 
 
 def read_stream_standings(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(STANDINGS_SCHEMA).parquet(table_dir)
+    """The standings of the latest snapshot written by the stream."""
+    log = spark.read.schema(f"{STANDINGS_SCHEMA}, {LOG_COLUMNS}").parquet(table_dir)
+    latest = log.agg(F.max(F.struct(BATCH, ATTEMPT)).alias("last")).first().last
+    if latest is None:
+        return log.select(*DRIVER_STANDINGS_COLUMNS)
+    snapshot = (F.col(BATCH) == latest[BATCH]) & (F.col(ATTEMPT) == latest[ATTEMPT])
+    return log.where(snapshot).select(*DRIVER_STANDINGS_COLUMNS)

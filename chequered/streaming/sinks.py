@@ -1,21 +1,23 @@
 """Idempotent micro-batch sinks for keyed streaming results.
 
 Without a transactional table format, a keyed upsert is kept as a log of
-micro-batch outputs: each batch writes its rows into ``batch_id=<id>`` with
-overwrite, so a batch replayed after a failure replaces its own output and
-nothing is doubled.  Readers merge the log on read, keeping for every key the
-row of the latest batch.  A compaction (rewriting the merged view) can run
-offline whenever the log grows long.
+micro-batch outputs: each attempt at a batch writes its rows into a fresh
+``batch_id=<id>/attempt=<uuid>`` folder, so nothing is ever deleted.  A batch
+replayed after a failure adds an identical copy, which the readers' merges
+absorb: they keep for every key the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+LOG_COLUMNS = f"{BATCH} BIGINT, {ATTEMPT} STRING"
 
 
 def start_with_trigger(writer, available_now: bool, interval: str):
@@ -27,7 +29,7 @@ def start_with_trigger(writer, available_now: bool, interval: str):
 
 def batch_log_writer(path: str, keys: Sequence[str] | None = None
                      ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to its own log folder.
+    """``foreachBatch`` function writing each batch attempt to its own log folder.
 
     With ``keys`` a batch keeps one row per key (copies of a key within one
     batch are interchangeable).
@@ -36,7 +38,8 @@ def batch_log_writer(path: str, keys: Sequence[str] | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(list(keys)) if keys else batch
-        rows.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+        rows.write.mode("errorifexists").parquet(
+            f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
     return write
 
@@ -44,8 +47,8 @@ def batch_log_writer(path: str, keys: Sequence[str] | None = None
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str) -> DataFrame:
     """Merge a batch log: for every key the row written by the latest batch."""
-    log = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH]
+    log = spark.read.schema(f"{schema}, {LOG_COLUMNS}").parquet(path)
+    values = [c for c in log.columns if c not in keys and c not in (BATCH, ATTEMPT)]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
