@@ -7,7 +7,8 @@
 ``ingest`` fully refreshes the eight processed datasets from the raw feed
 files; ``publish`` rebuilds the three presentation tables from them;
 ``report`` runs one analytics job over raw feeds landed as Parquet
-(``FEEDS/<name>.parquet``) and writes its result as Parquet to ``OUT``.
+(``FEEDS/<name>.parquet``) and writes its result as Parquet to ``OUT``, which
+must not exist yet.
 Cluster settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the environment as usual.
 """
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
         reports.publish_reports(spark, tables, args.presentation,
                                 race_results_by_season=args.by_season).show(truncate=False)
     else:
-        REPORTS[args.name](spark, args.feeds).write.mode("overwrite").parquet(args.out)
+        REPORTS[args.name](spark, args.feeds).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

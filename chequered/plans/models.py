@@ -177,7 +177,7 @@ def driver_skill_ratings(feeds: Feeds, work_dir: str, k_factor: float = K_FACTOR
     start_schema = "driverId BIGINT, rating DOUBLE"
     ratings = spark.createDataFrame([], start_schema)
     for year in years:
-        ratings.write.mode("overwrite").parquet(f"{root}/start/race_year={year}")
+        ratings.write.parquet(f"{root}/start/race_year={year}")
         ratings = spark.read.schema(start_schema).parquet(f"{root}/start/race_year={year}")
         season_cars = cars.where(F.col("race_year") == year).select("raceId", "driverId", "place")
         deltas = _race_deltas(_with_rating(season_cars, ratings, ["driverId"]), k_factor)
