@@ -3,10 +3,12 @@
     python -m chequered ingest  --raw RAW --processed PROCESSED [--label LABEL]
     python -m chequered publish --processed PROCESSED --presentation PRESENTATION
     python -m chequered report  NAME --feeds FEEDS --out OUT
+    python -m chequered results-batch --raw BATCH.json --table DB.TABLE [--location PATH]
 
 ``ingest`` fully refreshes the eight processed datasets from the raw feed
 files; ``publish`` rebuilds the three presentation tables from them;
-``report`` runs one analytics job over raw feeds landed as Parquet
+``results-batch`` loads a results feed file (JSON lines) into a race-partitioned
+catalog table, replacing only the races it contains; ``report`` runs one analytics job over raw feeds landed as Parquet
 (``FEEDS/<name>.parquet``) and writes its result as Parquet to ``OUT``, which
 must not exist yet.
 Cluster settings (master, memory, ``spark.checkpoint.dir``) come from
@@ -19,9 +21,12 @@ import argparse
 
 from chequered.plans import (championship, laps, models, pits, qualifying, quality, records,
                              reports, seasons, teammates)
+from chequered.plans.datasets import RESULTS
+from chequered.plans.incremental import load_results_batch
 from chequered.plans.ingest import load_all
 from chequered.plans.tables import RacingTables
 from chequered.session import build_session
+from chequered.sources import readers
 
 REPORTS = {
     "race_results": reports.race_results_job,
@@ -73,6 +78,12 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--feeds", required=True)
     report.add_argument("--out", required=True)
+    batch = commands.add_parser("results-batch",
+                                help="load a results batch, replacing only its races")
+    batch.add_argument("--raw", required=True, help="results feed file or folder (JSON lines)")
+    batch.add_argument("--table", required=True)
+    batch.add_argument("--location", default=None)
+    batch.add_argument("--label", default="")
     args = parser.parse_args(argv)
 
     spark = build_session("chequered")
@@ -82,6 +93,9 @@ def main(argv: list[str] | None = None) -> None:
         tables = RacingTables.from_processed(spark, args.processed)
         reports.publish_reports(spark, tables, args.presentation,
                                 race_results_by_season=args.by_season).show(truncate=False)
+    elif args.command == "results-batch":
+        raw = readers.read_json(spark, args.raw, RESULTS.schema)
+        load_results_batch(spark, raw, args.table, args.location, args.label)
     else:
         REPORTS[args.name](spark, args.feeds).write.mode("errorifexists").parquet(args.out)
 

@@ -163,3 +163,20 @@ def test_reports_from_the_processed_zone(spark, golden, tmp_path):
     assert [r.points for r in one_race.collect()] == [10.0, 4.0, 0.0, None]
     plan = one_race._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_command_line_results_batch(spark, tmp_path):
+    from chequered.__main__ import main
+    feed = tmp_path / "results.json"
+    # Invented batch of two results in two races.
+    feed.write_text('{"resultId": 1, "raceId": 7, "driverId": 1, "constructorId": 1, '
+                    '"points": 10.0, "statusId": "1"}\n'
+                    '{"resultId": 2, "raceId": 8, "driverId": 2, "constructorId": 1, '
+                    '"points": 6.0, "statusId": "1"}\n')
+    table = "cli_results_batch"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    main(["results-batch", "--raw", str(feed), "--table", table,
+          "--location", str(tmp_path / "table")])
+    rows = sorted((r.race_id, r.result_id, r.points) for r in spark.table(table).collect())
+    assert rows == [(7, 1, 10.0), (8, 2, 6.0)]
+    spark.sql(f"DROP TABLE {table}")
