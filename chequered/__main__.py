@@ -42,6 +42,7 @@ REPORTS = {
     "constructor_standings_by_id": seasons.constructor_standings_by_id_job,
     "season_points_progression": seasons.season_points_progression_job,
     "season_calendar": seasons.season_calendar_job,
+    "team_form": seasons.team_form_job,
     "team_reliability_by_season": seasons.team_reliability_by_season_job,
     "fastest_lap_per_race": laps.fastest_lap_per_race_job,
     "driver_race_lap_stats": laps.driver_race_lap_stats_job,

@@ -154,6 +154,40 @@ def places_gained_by_driver_season(feeds: Feeds) -> DataFrame:
         F.max(gain).alias("best_gain"))
 
 
+def team_form(feeds: Feeds, races_back: int = 5) -> DataFrame:
+    """Each team's points in every race it entered and over its previous races.
+
+    ``form_points`` sums the team's points over its previous ``races_back``
+    races (calendar order across seasons, NULL points as 0) and
+    ``races_counted`` says how many there were.  A rolling window over a
+    team's whole history would put the busiest team in one task, so the
+    form is the difference of two running totals: the team's total before
+    this race minus its total ``races_back`` races earlier, found by joining
+    on (team, race ordinal), which spreads evenly.
+    """
+    races = feeds.races.select("raceId", F.col("year").alias("race_year"), "date")
+    per_race = (unique_results(feeds).where(F.col("constructorId").isNotNull())
+                .groupBy("raceId", "constructorId")
+                .agg(F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("double"))
+                     .alias("race_points"))
+                .join(races, "raceId", "inner"))
+    running = running_totals(per_race, ["constructorId"], "date", "raceId",
+                             {"total": F.col("race_points"), "ordinal": F.lit(1)})
+    shifted = [
+        running.select("constructorId", (F.col("ordinal") + lag).alias("ordinal"),
+                       F.col("total").alias(name))
+        for lag, name in ((1, "before"), (races_back + 1, "window_start"))
+    ]
+    form = (running.join(shifted[0], ["constructorId", "ordinal"], "left")
+            .join(shifted[1], ["constructorId", "ordinal"], "left"))
+    return form.select(
+        F.col("raceId").alias("race_id"), F.col("constructorId").alias("constructor_id"),
+        "race_year", "race_points",
+        (F.coalesce("before", F.lit(0.0)) - F.coalesce("window_start", F.lit(0.0)))
+        .alias("form_points"),
+        F.least(F.col("ordinal") - 1, F.lit(races_back)).cast("bigint").alias("races_counted"))
+
+
 # Jobs over raw feeds landed as Parquet under a folder.
 
 def driver_standings_by_id_job(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -182,6 +216,10 @@ def season_points_progression_job(spark: SparkSession, feed_dir: str) -> DataFra
     return season_points_progression(Feeds(spark, feed_dir))
 
 
+def team_form_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return team_form(Feeds(spark, feed_dir))
+
+
 def season_calendar_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return season_calendar(Feeds(spark, feed_dir))
 
