@@ -102,6 +102,27 @@ def gap_to_leader(feeds: Feeds) -> DataFrame:
         "cumulative_ms", (F.col("cumulative_ms") - leader).alias("gap_ms"))
 
 
+NEUTRALISED_FACTOR = 1.3
+
+
+def neutralised_laps(feeds: Feeds, factor: float = NEUTRALISED_FACTOR) -> DataFrame:
+    """Per race and lap: the field's median lap time against the race's, and a flag.
+
+    A lap is ``neutralised`` (safety car, stoppage) when the median time of
+    the cars on it is at least ``factor`` times the median of all the race's
+    timed laps.  Medians are exact: their groups are one race or one race lap,
+    bounded however large the data, and both aggregations reuse the laps'
+    race clustering.
+    """
+    timed = unique_laps(feeds).where(F.col("milliseconds").isNotNull())
+    per_lap = timed.groupBy("raceId", "lap").agg(
+        F.count(F.lit(1)).alias("cars"), F.median("milliseconds").alias("lap_median_ms"))
+    per_race = timed.groupBy("raceId").agg(F.median("milliseconds").alias("race_median_ms"))
+    return per_lap.join(per_race, "raceId", "inner").select(
+        F.col("raceId").alias("race_id"), "lap", "cars", "lap_median_ms", "race_median_ms",
+        (F.col("lap_median_ms") >= F.lit(factor) * F.col("race_median_ms")).alias("neutralised"))
+
+
 def approx_lap_time_quantiles(feeds: Feeds, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile lap time per race (every row counts).
 
@@ -139,5 +160,9 @@ def gap_to_leader_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return gap_to_leader(Feeds(spark, feed_dir))
 
 
+def neutralised_laps_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return neutralised_laps(Feeds(spark, feed_dir))
+
+
 def approx_lap_time_quantiles_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return approx_lap_time_quantiles(Feeds(spark, feed_dir))
