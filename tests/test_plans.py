@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from chequered.plans import laps, pits, qualifying, records, reports, seasons, teammates
+from chequered.plans import (championship, laps, pits, qualifying, records, reports, seasons,
+                             teammates)
 
 
 def _plan(df) -> str:
@@ -20,6 +21,9 @@ ALL_JOBS = [
     laps.fastest_lap_per_race_job, laps.driver_race_lap_stats_job, laps.lap_position_changes_job,
     laps.laps_led_job, laps.approx_lap_time_quantiles_job, pits.team_pit_stop_performance_job,
     qualifying.qualifying_best_times_job, teammates.teammate_race_duel_job,
+    laps.gap_to_leader_job, laps.neutralised_laps_job, pits.pit_undercut_attempts_job,
+    seasons.team_form_job, championship.championship_decider_job,
+    teammates.qualifying_teammate_gap_job,
 ]
 
 
