@@ -50,6 +50,7 @@ REPORTS = {
     "laps_led": laps.laps_led_job,
     "gap_to_leader": laps.gap_to_leader_job,
     "neutralised_laps": laps.neutralised_laps_job,
+    "driver_consistency": laps.driver_consistency_job,
     "pit_stop_summary": pits.pit_stop_summary_job,
     "team_pit_stop_performance": pits.team_pit_stop_performance_job,
     "pit_stop_position_change": pits.pit_stop_position_change_job,

@@ -102,6 +102,30 @@ def gap_to_leader(feeds: Feeds) -> DataFrame:
         "cumulative_ms", (F.col("cumulative_ms") - leader).alias("gap_ms"))
 
 
+def driver_consistency(feeds: Feeds, accuracy: int = 10000) -> DataFrame:
+    """How steady each driver's lap times are over a season.
+
+    Every timed lap is divided by the median of all timed laps of its race
+    (its relative pace).  Per season and driver: ``laps`` counted,
+    approximate quartiles of the relative pace, and ``spread``, the
+    interquartile range (smaller is more consistent).  The quartiles are
+    mergeable sketches aggregated partially before the shuffle, so a driver
+    with laps in every race never gathers them in one task.
+    """
+    timed = unique_laps(feeds).where(F.col("milliseconds").isNotNull())
+    race_median = timed.groupBy("raceId").agg(F.median("milliseconds").alias("race_median"))
+    races = feeds.races.select("raceId", F.col("year").alias("race_year"))
+    relative = (timed.join(race_median, "raceId", "inner").join(races, "raceId", "inner")
+                .select("race_year", "driverId",
+                        (F.col("milliseconds") / F.col("race_median")).alias("pace")))
+    quartiles = F.percentile_approx("pace", [0.25, 0.75], accuracy)
+    return (relative.groupBy("race_year", F.col("driverId").alias("driver_id"))
+            .agg(F.count(F.lit(1)).alias("laps"), quartiles.alias("q"))
+            .select("race_year", "driver_id", "laps", F.col("q")[0].alias("pace_q1"),
+                    F.col("q")[1].alias("pace_q3"),
+                    (F.col("q")[1] - F.col("q")[0]).alias("spread")))
+
+
 NEUTRALISED_FACTOR = 1.3
 
 
@@ -160,6 +184,10 @@ def gap_to_leader_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return gap_to_leader(Feeds(spark, feed_dir))
 
 
+def driver_consistency_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return driver_consistency(Feeds(spark, feed_dir))
+
+
 def neutralised_laps_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return neutralised_laps(Feeds(spark, feed_dir))
 

@@ -84,3 +84,33 @@ def test_qualifying_teammate_gap_against_exact_gaps(spark, request, tables):
         first = bisect.bisect_left(ordered, row.median_gap_ms)
         last = bisect.bisect_right(ordered, row.median_gap_ms)
         assert first < last and first - max(0.01 * n, 1) <= 0.5 * n <= last + max(0.01 * n, 1)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_driver_consistency_quartiles(spark, request, tables):
+    from chequered.plans.laps import driver_consistency
+    feed_dir = request.getfixturevalue(tables)
+    rows = duckdb.sql(f"""
+        WITH laps AS (
+          SELECT * FROM read_parquet('{feed_dir}/lap_times.parquet')
+          WHERE milliseconds IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap) = 1),
+        medians AS (SELECT raceId, median(milliseconds) AS m FROM laps GROUP BY raceId)
+        SELECT ra.year, l.driverId, l.milliseconds / md.m
+        FROM laps l JOIN medians md ON l.raceId = md.raceId
+        JOIN read_parquet('{feed_dir}/races.parquet') ra ON l.raceId = ra.raceId""").fetchall()
+    paces = defaultdict(list)
+    for year, driver, pace in rows:
+        paces[(year, driver)].append(pace)
+    got = {(r.race_year, r.driver_id): r
+           for r in driver_consistency(Feeds(spark, feed_dir)).collect()}
+    assert got.keys() == paces.keys()
+    for key, values in paces.items():
+        row, ordered, n = got[key], sorted(values), len(values)
+        assert row.laps == n
+        for value, fraction in ((row.pace_q1, 0.25), (row.pace_q3, 0.75)):
+            first = bisect.bisect_left(ordered, value - 1e-12)
+            last = bisect.bisect_right(ordered, value + 1e-12)
+            slack = max(0.01 * n, 1)
+            assert first < last and first - slack <= fraction * n <= last + slack, key
+        assert abs(row.spread - (row.pace_q3 - row.pace_q1)) < 1e-12
