@@ -57,6 +57,7 @@ REPORTS = {
     "pit_undercut_attempts": pits.pit_undercut_attempts_job,
     "qualifying_best_times": qualifying.qualifying_best_times_job,
     "pole_to_win_conversion": qualifying.pole_to_win_conversion_job,
+    "grid_penalty_history": qualifying.grid_penalty_history_job,
     "teammate_race_duel": teammates.teammate_race_duel_job,
     "teammate_components": teammates.teammate_components_job,
     "qualifying_teammate_gap": teammates.qualifying_teammate_gap_job,

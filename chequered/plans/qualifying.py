@@ -51,6 +51,27 @@ def grid_vs_qualifying(feeds: Feeds) -> DataFrame:
         (F.col("grid") - F.col("qualifying_position")).alias("slots_moved"))
 
 
+def grid_penalty_history(feeds: Feeds) -> DataFrame:
+    """Per season and driver: starts behind the qualifying place and places given up.
+
+    Built on the grid-against-qualifying pairs of known races.  A start from
+    the pit lane (grid 0) counts as ``pit_lane_starts``; any other start
+    from a slot behind the qualifying place counts as ``penalised_starts``,
+    and ``places_lost`` sums how far behind.  Only drivers with at least one
+    such start in the season appear.
+    """
+    pairs = grid_vs_qualifying(feeds)
+    races = feeds.races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+    behind = (F.col("grid") > 0) & (F.col("slots_moved") > 0)
+    return (pairs.join(races, "race_id", "inner")
+            .where(behind | (F.col("grid") == 0))
+            .groupBy("race_year", "driver_id").agg(
+                F.count_if(behind).alias("penalised_starts"),
+                F.coalesce(F.sum(F.when(behind, F.col("slots_moved"))), F.lit(0))
+                .cast("bigint").alias("places_lost"),
+                F.count_if(F.col("grid") == 0).alias("pit_lane_starts")))
+
+
 # Jobs over raw feeds landed as Parquet under a folder.
 
 def qualifying_best_times_job(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -61,5 +82,9 @@ def pole_to_win_conversion_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return pole_to_win_conversion(Feeds(spark, feed_dir))
 
 
+def grid_penalty_history_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return grid_penalty_history(Feeds(spark, feed_dir))
+
+
 def grid_vs_qualifying_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return grid_vs_qualifying(Feeds(spark, feed_dir))
