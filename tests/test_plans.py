@@ -23,7 +23,8 @@ ALL_JOBS = [
     qualifying.qualifying_best_times_job, teammates.teammate_race_duel_job,
     laps.gap_to_leader_job, laps.neutralised_laps_job, pits.pit_undercut_attempts_job,
     seasons.team_form_job, championship.championship_decider_job,
-    teammates.qualifying_teammate_gap_job,
+    teammates.qualifying_teammate_gap_job, laps.driver_consistency_job,
+    qualifying.grid_penalty_history_job,
 ]
 
 
