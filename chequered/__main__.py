@@ -48,6 +48,7 @@ REPORTS = {
     "driver_race_lap_stats": laps.driver_race_lap_stats_job,
     "lap_position_changes": laps.lap_position_changes_job,
     "laps_led": laps.laps_led_job,
+    "circuit_overtaking_difficulty": laps.circuit_overtaking_difficulty_job,
     "gap_to_leader": laps.gap_to_leader_job,
     "neutralised_laps": laps.neutralised_laps_job,
     "driver_consistency": laps.driver_consistency_job,

@@ -58,6 +58,34 @@ def lap_position_changes(feeds: Feeds) -> DataFrame:
         (F.min_by("position", "lap") - F.max_by("position", "lap")).alias("net_change"))
 
 
+def circuit_overtaking_difficulty(feeds: Feeds) -> DataFrame:
+    """Per circuit: how much the running order changes from lap to lap.
+
+    Over the circuit's races with lap data: ``races``, ``lap_pairs`` (pairs
+    of consecutive positioned laps of one car) and ``position_changes`` (the
+    places won plus lost over those pairs); ``changes_per_lap_pair`` is their
+    ratio, small where overtaking is hard.  Pairs are formed within one
+    car's laps of one race, and circuits are few, so the final aggregation is
+    partial.
+    """
+    laps = (unique_laps(feeds).where(F.col("position").isNotNull())
+            .select("raceId", "driverId", "lap", "position"))
+    window = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    pairs = laps.select(
+        "raceId",
+        F.when(F.lag("lap").over(window) == F.col("lap") - 1,
+               F.abs(F.lag("position").over(window) - F.col("position"))).alias("change"))
+    per_race = (pairs.where(F.col("change").isNotNull()).groupBy("raceId")
+                .agg(F.count(F.lit(1)).alias("lap_pairs"),
+                     F.sum("change").alias("position_changes")))
+    races = feeds.races.select("raceId", F.col("circuitId").alias("circuit_id"))
+    return (per_race.join(races, "raceId", "inner").groupBy("circuit_id").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.sum("lap_pairs").alias("lap_pairs"),
+        F.sum("position_changes").cast("bigint").alias("position_changes"))
+        .withColumn("changes_per_lap_pair", F.col("position_changes") / F.col("lap_pairs")))
+
+
 def laps_led(feeds: Feeds) -> DataFrame:
     """Laps led per driver and race, with the driver's total over the season.
 
@@ -176,6 +204,10 @@ def lap_position_changes_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lap_position_changes(Feeds(spark, feed_dir))
 
 
+def circuit_overtaking_difficulty_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return circuit_overtaking_difficulty(Feeds(spark, feed_dir))
+
+
 def laps_led_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return laps_led(Feeds(spark, feed_dir))
 
