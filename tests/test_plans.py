@@ -24,7 +24,7 @@ ALL_JOBS = [
     laps.gap_to_leader_job, laps.neutralised_laps_job, pits.pit_undercut_attempts_job,
     seasons.team_form_job, championship.championship_decider_job,
     teammates.qualifying_teammate_gap_job, laps.driver_consistency_job,
-    qualifying.grid_penalty_history_job,
+    qualifying.grid_penalty_history_job, laps.circuit_overtaking_difficulty_job,
 ]
 
 
