@@ -5,7 +5,9 @@ members are connected when they share a group, directly or through a chain.
 Rather than materialising every member pair of a group - quadratic in the
 group size, and a hot group may be huge - labels travel through the groups:
 each round a group takes the least label of its members and each member the
-least label of its groups.  Both steps are ordinary aggregations with
+least label of its groups; then every member adopts the label that its
+label's own member holds, which doubles the distance labels travel, so a long
+chain takes few rounds.  Both steps are ordinary aggregations with
 partial aggregation, so a hot group costs one partial row per task.
 Each round's labels are written to a folder shared by the cluster and read
 back, which keeps the plan the same size every round (a checkpointed frame
@@ -15,6 +17,7 @@ and makes a lost executor recompute one round at most.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,13 +27,13 @@ from chequered.session import new_work_dir
 
 
 def min_label_components(memberships: DataFrame, member: str, group: Sequence[str],
-                         max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
+                         work_dir: str | None = None) -> DataFrame:
     """Label every member with the least member id of its component.
 
     ``memberships`` holds one row per (member, group columns); duplicates are
-    removed.  Returns ``member, component_id``.  Iterates until no label
-    changes; raises if ``max_rounds`` is reached first.  Rounds are stored
-    under ``work_dir`` (default: a fresh folder of the session's shared root).
+    removed.  Returns ``member, component_id``.  Labels only ever fall, so the
+    rounds end by themselves once none changes.  Rounds are stored under
+    ``work_dir`` (default: a fresh folder of the session's shared root).
     """
     spark = memberships.sparkSession
     root = (work_dir or new_work_dir(spark, "components")).rstrip("/")
@@ -39,7 +42,7 @@ def min_label_components(memberships: DataFrame, member: str, group: Sequence[st
     edges = spark.read.parquet(f"{root}/edges")
     labels = edges.select(member).distinct().select(
         member, F.col(member).alias("label"), F.lit(True).alias("changed"))
-    for round_no in range(max_rounds + 1):
+    for round_no in itertools.count():
         path = f"{root}/labels/{round_no}"
         labels.write.parquet(path)
         stored = spark.read.parquet(path)
@@ -50,7 +53,8 @@ def min_label_components(memberships: DataFrame, member: str, group: Sequence[st
                         .groupBy(*group).agg(F.min("label").alias("label")))
         offered = (edges.join(group_labels, group, "inner")
                    .groupBy(member).agg(F.min("label").alias("offered")))
-        labels = current.join(offered, member, "left").select(
-            member, F.least("label", "offered").alias("label"),
-            F.coalesce(F.col("offered") < F.col("label"), F.lit(False)).alias("changed"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        of_label = current.select(F.col(member).alias("label"), F.col("label").alias("further"))
+        labels = (current.join(of_label, "label", "left").join(offered, member, "left")
+                  .select(member, F.least("label", "further", "offered").alias("least"), "label")
+                  .select(member, F.col("least").alias("label"),
+                          (F.col("least") < F.col("label")).alias("changed")))

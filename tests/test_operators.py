@@ -67,6 +67,14 @@ def test_components_match_a_union_find(spark):
     assert got == want
 
 
+def test_components_follow_a_long_chain(spark):
+    links = 300
+    rows = [(m, g) for g in range(links) for m in (g, g + 1)]
+    df = spark.createDataFrame(rows, "member INT, g INT")
+    labels = min_label_components(df, "member", ["g"]).collect()
+    assert len(labels) == links + 1 and {r.component_id for r in labels} == {0}
+
+
 def test_split_by_rules_adds_up_and_keeps_one_copy(spark):
     # Invented rows: three copies of one good row, a bad row twice, a good single row.
     rows = [(1, 10), (1, 10), (1, 10), (2, -1), (2, -1), (3, 30)]
