@@ -113,8 +113,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``width`` words within a text; returns hashes and their text's index.
+def word_shingles(hashes: np.ndarray, first: np.ndarray,
+                  width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every run of ``width`` words within a text; returns hashes, their texts and first words.
 
     A text of fewer words has one shingle of all its words, one without words has none.
     """
@@ -128,7 +129,7 @@ def word_shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np
         total *= _ODD
         total += np.where(left > k, padded[k:k + len(hashes)], np.uint64(0))
     whole = (left >= width) | (place == 0)
-    return mix(total[whole]), text[whole]
+    return mix(total[whole]), text[whole], np.flatnonzero(whole)
 
 
 def letters(text: str | Column) -> Column:

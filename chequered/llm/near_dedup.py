@@ -42,7 +42,7 @@ _HALF = np.uint64(32)
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets)
-    return word_shingles(span_hashes(data, starts, ends), first, width)
+    return word_shingles(span_hashes(data, starts, ends), first, width)[:2]
 
 
 def _counted(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +153,8 @@ def _classes(spark: SparkSession, texts: DataFrame, sketches: DataFrame, root: s
     shared.groupBy("digest").agg(F.sum("size").alias("central")).write.parquet(f"{root}/central")
     central = spark.read.parquet(f"{root}/central")
 
-    distinct_texts = texts.join(central, "digest", "left_semi").dropDuplicates(["digest"])
+    # Merged at every size: the texts are then dealt by digest once, for this join and the next step.
+    distinct_texts = texts.join(central.hint("merge"), "digest", "left_semi").dropDuplicates(["digest"])
     distinct_texts.select("digest", "text").mapInArrow(_with_sets, "digest binary, shingles array<int>") \
         .write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
