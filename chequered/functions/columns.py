@@ -38,7 +38,7 @@ def full_name(name: str | Column = "name") -> Column:
     return F.concat(struct.getField("forename"), F.lit(" "), struct.getField("surname"))
 
 
-_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def date_and_clock_to_timestamp(date: str | Column, clock: str | Column) -> Column:
@@ -64,7 +64,7 @@ def date_and_clock_to_timestamp(date: str | Column, clock: str | Column) -> Colu
 
 
 # Lap and session times: minutes, ':', two-digit seconds below 60, '.', three digits.
-_LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+_LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def lap_time_ms(text: str | Column) -> Column:

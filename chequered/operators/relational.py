@@ -134,18 +134,6 @@ def distinct_values(df: DataFrame, column: str, name: str = "value") -> DataFram
     return df.select(F.col(column).cast("string").alias(name)).distinct()
 
 
-def distinct_value_list(df: DataFrame, column: str, limit: int = 10_000) -> list:
-    """Distinct values of a column as a Python list, for small lookups only.
-
-    At most ``limit + 1`` values ever reach the driver; more than ``limit``
-    distinct values raise instead of returning a truncated list.
-    """
-    values = [row[0] for row in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return values
-
-
 def dedupe(df: DataFrame, keys: Sequence[str],
            cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``; used where rows equal on ``keys`` are copies.

@@ -91,7 +91,9 @@ def laps_led(feeds: Feeds) -> DataFrame:
 
     Races without a known season count alone.
     """
-    led = (unique_laps(feeds).where(F.col("position") == 1)
+    # Both branches below then have equal filters, so the laps are read and shuffled once.
+    known = F.col("raceId").isNotNull() & F.col("driverId").isNotNull()
+    led = (unique_laps(feeds).where(known & (F.col("position") == 1))
            .groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("laps_led")))
     races = feeds.races.select("raceId", F.col("year").alias("race_year"))
     with_year = led.join(races, "raceId", "left")

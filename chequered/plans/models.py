@@ -14,12 +14,13 @@ Spark ML's distributed optimisers.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.running import running_totals
@@ -104,9 +105,16 @@ def points_finish_classifier(feeds: Feeds, train_last_season: int = TRAIN_LAST_S
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=1e-4),
     ]).fit(train)
-    scored = model.transform(test)
-    return scored.select("result_id", "label",
-                         vector_to_array("probability")[1].alias("score"))
+    scaler, classifier = model.stages[1], model.stages[2]
+    weights = [c / s if s else 0.0 for c, s in zip(classifier.coefficients, scaler.std)]
+    z = _linear(CLASSIFIER_FEATURES, weights, classifier.intercept)
+    return test.select("result_id", "label", (1 / (1 + F.exp(-z))).alias("score"))
+
+
+def _linear(features: list[str], weights: Iterable[float], intercept: float) -> Column:
+    """A fitted linear model as a column, so that plans carry numbers and no model object."""
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)),
+               F.lit(float(intercept)))
 
 
 # Skill ratings --------------------------------------------------------------
@@ -170,7 +178,8 @@ def driver_skill_ratings(feeds: Feeds, work_dir: str, k_factor: float = K_FACTOR
     cars = (unique_results(feeds).where(F.col("driverId").isNotNull())
             .groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("place"))
             .join(races, "raceId", "inner"))
-    cars.write.parquet(f"{root}/cars")
+    # Stored by season, so that each step below reads its own season only.
+    cars.repartition("race_year").write.partitionBy("race_year").parquet(f"{root}/cars")
     cars = spark.read.parquet(f"{root}/cars")
     years = [r.race_year for r in cars.select("race_year").distinct()
              .orderBy("race_year").collect()]
@@ -201,11 +210,10 @@ def driver_skill_ratings(feeds: Feeds, work_dir: str, k_factor: float = K_FACTOR
 
 FORECAST_FEATURES = ["prev_ms", "prev3_ms", "best_so_far", "race_pace", "lap_f", "out_lap",
                      "stops_before"]
-SLOW_LAP_MS = 600_000
 
 
 def lap_forecast_features(feeds: Feeds) -> DataFrame:
-    """Per timed lap from the third on: target and features from earlier laps only.
+    """Per timed lap from the second on: target and features from earlier laps only.
 
     Features: previous lap time, mean of the three previous laps, best lap so
     far, the race's median lap time on the previous lap (its pace), lap
@@ -230,7 +238,7 @@ def lap_forecast_features(feeds: Feeds) -> DataFrame:
     stop_laps = stops.groupBy("raceId", "driverId").agg(F.collect_list("lap").alias("stop_laps"))
     races = feeds.races.select("raceId", F.col("year").alias("race_year"))
     keys = ["raceId", "driverId", "lap"]
-    rows = (lagged.where(F.col("lap") >= 3)
+    rows = (lagged.where(F.col("lap") >= 2)
             .join(pace, ["raceId", "lap"], "left")
             .join(out_lap, keys, "left")
             .join(stop_laps, ["raceId", "driverId"], "left")
@@ -251,24 +259,24 @@ def lap_forecast_features(feeds: Feeds) -> DataFrame:
 def lap_time_forecast(feeds: Feeds, train_last_season: int = TRAIN_LAST_SEASON) -> DataFrame:
     """Forecast each lap time of later seasons from a model fit on earlier ones.
 
-    Training skips laps of ten minutes or more (stoppages), which no
-    pre-lap fact can foresee.  Returns ``race_id, driver_id, lap, race_year,
+    The fit uses the Huber loss, so that stoppages, which no pre-lap fact can
+    foresee, pull little on it.  Returns ``race_id, driver_id, lap, race_year,
     actual_ms, forecast_ms, previous_ms`` for every scored lap; the previous
     lap time is the naive forecast to compare against.
     """
     # Materialised once: the fit and the scoring both read it.
     data = lap_forecast_features(feeds).checkpoint()
-    train = data.where((F.col("race_year") <= train_last_season)
-                       & (F.col("actual_ms") < SLOW_LAP_MS) & (F.col("prev_ms") < SLOW_LAP_MS))
+    train = data.where(F.col("race_year") <= train_last_season)
     test = data.where(F.col("race_year") > train_last_season)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="actual_ms", solver="normal",
-                         regParam=0.0),
+        LinearRegression(featuresCol="features", labelCol="actual_ms", loss="huber",
+                         maxIter=100),
     ]).fit(train)
-    return model.transform(test).select(
-        "race_id", "driver_id", "lap", "race_year", "actual_ms",
-        F.col("prediction").alias("forecast_ms"), F.col("prev_ms").alias("previous_ms"))
+    fitted = model.stages[1]
+    forecast = _linear(FORECAST_FEATURES, fitted.coefficients, fitted.intercept)
+    return test.select("race_id", "driver_id", "lap", "race_year", "actual_ms",
+                       forecast.alias("forecast_ms"), F.col("prev_ms").alias("previous_ms"))
 
 
 # Jobs over raw feeds landed as Parquet under a folder.

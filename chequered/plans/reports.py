@@ -145,16 +145,34 @@ def publish_reports(spark: SparkSession, t: RacingTables, presentation_root: str
 
 # Jobs over raw feeds landed as Parquet under a folder.
 
-def race_results_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return race_results(landed(spark, feed_dir))
+def store_report(spark: SparkSession, report: DataFrame, name: str,
+                 presentation_root: str | None = None) -> DataFrame:
+    """Replace the presentation table ``name`` whole and return what is stored.
+
+    Without ``presentation_root`` it goes to a fresh folder of the shared root.
+    """
+    root = presentation_root or new_work_dir(spark, "presentation")
+    path = f"{root.rstrip('/')}/{name}"
+    writers.write_dataset(report, path)
+    return readers.read_parquet(spark, path, report.schema).select(*report.columns)
+
+
+def race_results_job(spark: SparkSession, feed_dir: str,
+                     presentation_root: str | None = None) -> DataFrame:
+    return store_report(spark, race_results(landed(spark, feed_dir)), "race_results",
+                        presentation_root)
 
 
-def driver_standings_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return driver_standings(race_results(landed(spark, feed_dir)))
+def driver_standings_job(spark: SparkSession, feed_dir: str,
+                         presentation_root: str | None = None) -> DataFrame:
+    return store_report(spark, driver_standings(race_results(landed(spark, feed_dir))),
+                        "driver_standings", presentation_root)
 
 
-def constructor_standings_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return constructor_standings(race_results(landed(spark, feed_dir)))
+def constructor_standings_job(spark: SparkSession, feed_dir: str,
+                              presentation_root: str | None = None) -> DataFrame:
+    return store_report(spark, constructor_standings(race_results(landed(spark, feed_dir))),
+                        "constructor_standings", presentation_root)
 
 
 def race_classification_job(spark: SparkSession, feed_dir: str, year: int = 2020,
@@ -164,16 +182,16 @@ def race_classification_job(spark: SparkSession, feed_dir: str, year: int = 2020
 
 def season_driver_standings_job(spark: SparkSession, feed_dir: str,
                                 year: int = 2020) -> DataFrame:
-    return season(driver_standings_job(spark, feed_dir), year)
+    return season(driver_standings(race_results(landed(spark, feed_dir))), year)
 
 
 def season_constructor_standings_job(spark: SparkSession, feed_dir: str,
                                      year: int = 2020) -> DataFrame:
-    return season(constructor_standings_job(spark, feed_dir), year)
+    return season(constructor_standings(race_results(landed(spark, feed_dir))), year)
 
 
 def championship_leaders_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return championship_leaders(driver_standings_job(spark, feed_dir))
+    return championship_leaders(driver_standings(race_results(landed(spark, feed_dir))))
 
 
 def team_results_job(spark: SparkSession, feed_dir: str, team: str | None = None) -> DataFrame:

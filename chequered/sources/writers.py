@@ -5,11 +5,17 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+# A partition folder gets a further file, from a task of its own, for each so many input tasks.
+INPUTS_PER_FILE = 64
+
+
+def write_dataset(df: DataFrame, path: str, partition_by: str | None = None,
+                  inputs_per_file: int = INPUTS_PER_FILE) -> None:
     """Replace the dataset at ``path`` whole.
 
     With ``partition_by`` one folder is written per key value and folders of
@@ -18,11 +24,15 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) ->
     ``spark.sql.shuffle.partitions`` writer tasks: each folder then gets one
     file, and many small folders are written by all tasks in parallel rather
     than by the single task adaptive coalescing would leave for a small input.
+    Rows that come from input tasks far apart go to different writers, so a key
+    that holds much of a large dataset is split over several files.
     """
     writer_df = df
     if partition_by:
         writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartition(writers, partition_by)
+        source = F.floor(F.spark_partition_id() / inputs_per_file)
+        writer_df = (df.withColumn("__source", source)
+                     .repartition(writers, partition_by, "__source").drop("__source"))
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = (writer.partitionBy(partition_by)

@@ -58,7 +58,7 @@ def latest_lap_per_car(laps: DataFrame) -> DataFrame:
 def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          interval: str = "10 seconds",
-                         files_per_batch: int | None = 1, state_window: str = "1 day",
+                         files_per_batch: int | None = None, state_window: str = "1 day",
                          state_retention: str = "1 hour") -> StreamingQuery:
     """Track each car's latest lap from lap-time Parquet files arriving in ``source_dir``.
 

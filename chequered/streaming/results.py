@@ -16,6 +16,7 @@ from chequered.plans.tables import RacingTables
 from chequered.streaming.sinks import (ATTEMPT, BATCH, LOG_COLUMNS, batch_log_writer,
                                        read_latest, start_with_trigger)
 
+DELIVERY = "__delivery"
 UPSERT_SCHEMA = ("result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
                  "position INT, position_text STRING, points FLOAT, laps INT, milliseconds INT")
 STANDINGS_SCHEMA = ("race_year INT, driver_name STRING, driver_nationality STRING, team STRING, "
@@ -32,21 +33,24 @@ def _results_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 def start_results_upsert(spark: SparkSession, source_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          interval: str = "10 seconds",
-                         files_per_batch: int | None = 1) -> StreamingQuery:
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Merge arriving results into a table keyed by result id.
 
     A redelivered result replaces the stored row instead of adding one.  The
-    stream itself is stateless; each batch lands in an idempotent batch log
+    stream itself is stateless; within a batch the row delivered last, by the
+    file's time and name and the row's place in it, wins.  Each batch lands in an idempotent batch log
     that :func:`read_upserted_results` merges by key.
     """
     rows = _results_stream(spark, source_dir, files_per_batch).select(
         F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
         "position", F.col("positionText").alias("position_text"), "points", "laps",
-        "milliseconds")
+        "milliseconds",
+        F.struct("_metadata.file_modification_time", "_metadata.file_name",
+                 "_metadata.row_index").alias(DELIVERY))
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_log_writer(table_dir, ["result_id"])))
+              .foreachBatch(batch_log_writer(table_dir, ["result_id"], DELIVERY)))
     return start_with_trigger(writer, available_now, interval)
 
 
@@ -74,7 +78,7 @@ def standings_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 def start_standings(spark: SparkSession, source_dir: str, static_tables: RacingTables,
                     table_dir: str, checkpoint_dir: str, available_now: bool = True,
                     interval: str = "30 seconds",
-                    files_per_batch: int | None = 1) -> StreamingQuery:
+                    files_per_batch: int | None = None) -> StreamingQuery:
     """Keep season driver standings current as results arrive.
 
     Each result is joined to the static races, circuits, drivers and teams

@@ -27,17 +27,21 @@ def start_with_trigger(writer, available_now: bool, interval: str):
     return writer.trigger(processingTime=interval).start()
 
 
-def batch_log_writer(path: str, keys: Sequence[str] | None = None
+def batch_log_writer(path: str, keys: Sequence[str] | None = None, order: str | None = None
                      ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch attempt to its own log folder.
 
-    With ``keys`` a batch keeps one row per key (copies of a key within one
-    batch are interchangeable).
+    With ``keys`` a batch keeps one row per key, the greatest by the column
+    ``order``, which is not stored.
     """
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(list(keys)) if keys else batch
+        rows = batch
+        if keys:
+            values = [c for c in batch.columns if c not in (*keys, order)]
+            rows = (batch.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("__row"))
+                    .select(*keys, "__row.*"))
         rows.write.mode("errorifexists").parquet(
             f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 

@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 
 ALL_JOBS = [
-    reports.race_results_job, reports.driver_standings_job, reports.team_all_time_points_job,
+    reports.championship_leaders_job, reports.team_all_time_points_job,
     records.race_winners_job, records.driver_career_totals_job, records.circuit_history_job,
     seasons.season_points_progression_job, seasons.standings_reconciliation_job,
     laps.fastest_lap_per_race_job, laps.driver_race_lap_stats_job, laps.lap_position_changes_job,
@@ -44,7 +44,7 @@ def test_lap_jobs_shuffle_laps_once(spark, small_dir, job):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    plan = _plan(reports.driver_standings_job(spark, small_dir))
+    plan = _plan(reports.championship_leaders_job(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert len(set(schemas)) == 5
     for schema in schemas:

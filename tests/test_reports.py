@@ -180,3 +180,14 @@ def test_command_line_results_batch(spark, tmp_path):
     rows = sorted((r.race_id, r.result_id, r.points) for r in spark.table(table).collect())
     assert rows == [(7, 1, 10.0), (8, 2, 6.0)]
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_report_jobs_replace_their_stored_table(spark, tiny_dir, tmp_path):
+    from chequered.plans import reports
+    root = str(tmp_path)
+    for _ in range(2):
+        shown = reports.driver_standings_job(spark, tiny_dir, root)
+        stored = spark.read.parquet(f"{root}/driver_standings")
+        want = reports.driver_standings(reports.race_results(reports.landed(spark, tiny_dir)))
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        assert shown.columns == want.columns and shown.count() == stored.count()

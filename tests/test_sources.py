@@ -123,15 +123,13 @@ def test_lineage_columns_share_one_run_time(spark):
     assert out.where(F.col("data_source") != "feed-label").count() == 0
 
 
-def test_strict_drop_and_capped_distinct_list(spark):
-    from chequered.operators.relational import distinct_value_list, drop_columns, stamp
+def test_strict_drop_and_distinct_values(spark):
+    from chequered.operators.relational import distinct_values, drop_columns, stamp
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id INT, v STRING")
     assert drop_columns(df, "v").columns == ["id"]
     with pytest.raises(ValueError):
         drop_columns(df, "missing")
-    assert set(distinct_value_list(df, "v")) == {"a", None}
-    with pytest.raises(ValueError):
-        distinct_value_list(df, "id", limit=2)
+    assert {r.value for r in distinct_values(df, "v").collect()} == {"a", None}
     assert stamp(df, "v", F.lit("x")).where(F.col("v") == "x").count() == 3
 
 
@@ -209,3 +207,23 @@ def test_rerun_with_fixed_clock_gives_same_rows(spark, tmp_path):
         runs.append(sorted(map(tuple, spark.read.parquet(f"{out}/races").collect()), key=str))
     assert runs[0] == runs[1]
     assert len(runs[0]) == 3
+
+
+def test_times_followed_by_a_line_break_are_no_times(spark):
+    from chequered.functions.columns import date_and_clock_to_timestamp, lap_time_ms
+    # Invented texts, each with a stray line break at its end.
+    df = spark.createDataFrame([("13:00:00\n", "1:23.456\n")], "clock STRING, lap STRING")
+    row = df.select(date_and_clock_to_timestamp(F.to_date(F.lit("2020-01-01")), "clock").alias("at"),
+                    lap_time_ms("lap").alias("ms")).first()
+    assert row.at is None and row.ms is None
+
+
+def test_a_dominant_partition_is_written_by_several_tasks(spark, tmp_path):
+    from chequered.sources.writers import write_dataset
+    path = str(tmp_path / "out")
+    df = spark.range(8000, numPartitions=8).withColumn("season", F.when(F.col("id") % 100 == 0, 2019).otherwise(2020))
+    write_dataset(df, path, "season", inputs_per_file=2)
+    files = spark.read.parquet(path).where("season = 2020").select(F.input_file_name()).distinct().count()
+    assert files > 1 and spark.read.parquet(path).count() == 8000
+    write_dataset(df.where("season = 2020"), path, "season")
+    assert [r.season for r in spark.read.parquet(path).select("season").distinct().collect()] == [2020]

@@ -56,6 +56,18 @@ def test_results_upsert_keeps_latest_delivery(spark, tmp_path):
     assert rows == {1: 8.0, 2: 5.0, 3: 10.0}
 
 
+def test_results_upsert_takes_a_correction_from_the_same_batch(spark, tmp_path):
+    watch, table, checkpoint = (str(tmp_path / d) for d in ("watch", "table", "ckpt"))
+    os.makedirs(watch)
+    # Invented results: the second file, and the last row of it, correct result 1.
+    _arrive(spark, [_result(1, 10, 1, 8.0), _result(2, 10, 2, 6.0)], RESULTS, watch, "a")
+    _arrive(spark, [_result(1, 10, 1, 7.0), _result(1, 10, 1, 4.0)], RESULTS, watch, "b")
+    result_streams.start_results_upsert(spark, watch, table, checkpoint).awaitTermination()
+    rows = {r.result_id: r.points for r in result_streams.read_upserted_results(spark, table)
+            .collect()}
+    assert rows == {1: 4.0, 2: 6.0}
+
+
 def test_lap_time_ingest_takes_each_file_once(spark, tmp_path):
     watch, out, checkpoint = (str(tmp_path / d) for d in ("watch", "out", "ckpt"))
     os.makedirs(watch)
