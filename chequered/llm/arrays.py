@@ -133,9 +133,9 @@ def word_shingles(hashes: np.ndarray, first: np.ndarray,
 
 
 def letters(text: str | Column) -> Column:
-    """Lower-case words of letters alone, between blanks; empty without letters."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " ")
-    return F.when(F.trim(spaced) != "", F.concat(F.lit(" "), F.trim(spaced), F.lit(" "))).otherwise("")
+    """Lower-case words of letters alone, each between blanks; one blank without letters."""
+    edge = F.lit(" ")
+    return F.regexp_replace(F.lower(F.concat(edge, F.coalesce(text, F.lit("")), edge)), r"[^\p{L}]+", " ")
 
 
 def byte_grams(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -124,7 +124,7 @@ def _decide(column: pa.Array, model: LanguageFilter) -> pa.Array:
     shares = model.coverage(column)
     best = shares.argmax(axis=1)
     top = shares[np.arange(len(shares)), best]
-    empty = np.diff(utf8(column)[1]) == 0
+    empty = np.diff(utf8(column)[1]) < 2
     names = np.where(empty, UNKNOWN, np.array(model.languages, object)[best])
     score = top / np.maximum(shares.sum(axis=1), 1e-9)
     return pa.StructArray.from_arrays(

@@ -96,34 +96,37 @@ class Mixture:
     least_rate: float
     steps: list[np.ndarray] = field(default_factory=list)
 
-    def posteriors(self, text: str | Column, spark: SparkSession) -> Column:
-        """An array of domain posteriors for each text."""
+    def measured(self, text: str | Column, spark: SparkSession) -> Column:
+        """A struct for each text: ``n_tokens``, its words of letters, and ``shares``, its posteriors."""
         shared = spark.sparkContext.broadcast(self.classifier)
 
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
                 parts = text_slices([pa.RecordBatch.from_arrays([column], ["text"])])
-                found = [shared.value.posteriors(part.column("text")) for part in parts]
-                width = len(shared.value.domains)
-                yield list_column(np.concatenate(found or [np.zeros(0)]).ravel(),
-                                  np.arange(len(column) + 1) * width)
+                found = [_measure(part.column("text"), shared.value) for part in parts]
+                yield pa.concat_arrays(found) if found else pa.array([], _MEASURED)
 
         run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-        return F.arrow_udf(run, "array<double>")(letters(text))
+        return F.arrow_udf(run, "n_tokens bigint, shares array<double>")(letters(text))
 
-    def rate(self, posteriors: str) -> Column:
+    def rate(self, shares: str) -> Column:
         """The rate of a document with these posteriors."""
         rate = F.lit(1.0)
         for step in self.steps:
-            change = sum((F.col(posteriors)[k] * float(move) for k, move in enumerate(step)), F.lit(0.0))
+            change = sum((F.col(shares)[k] * float(move) for k, move in enumerate(step)), F.lit(0.0))
             rate = F.greatest(F.lit(float(self.least_rate)), rate - change)
         return rate
 
 
-def n_tokens(text: str | Column) -> Column:
-    """Words of letters in a text."""
-    spaced = letters(text)
-    return F.greatest(F.lit(0), F.length(spaced) - F.length(F.replace(spaced, F.lit(" "))) - 1).cast("bigint")
+_MEASURED = pa.struct([("n_tokens", pa.int64()), ("shares", pa.list_(pa.float64()))])
+
+
+def _measure(column: pa.Array, classifier: DomainClassifier) -> pa.Array:
+    data, offsets = utf8(column)
+    blanks = np.diff(np.concatenate([[0], np.cumsum(data == 32)])[offsets])
+    shares = list_column(classifier.posteriors(column).ravel(),
+                         np.arange(len(column) + 1) * len(classifier.domains))
+    return pa.StructArray.from_arrays([pa.array(blanks - 1, pa.int64()), shares], fields=list(_MEASURED))
 
 
 def fit_mixture(documents: DataFrame, classifier: DomainClassifier, targets: dict[str, float] | None = None,
@@ -140,14 +143,13 @@ def fit_mixture(documents: DataFrame, classifier: DomainClassifier, targets: dic
     if not classifier.domains:
         return mixture
     path = new_work_dir(spark, "mixture")
-    documents.select(n_tokens("text").alias("tokens"),
-                     mixture.posteriors("text", spark).alias("shares")).write.parquet(path)
+    documents.select(mixture.measured("text", spark).alias("found")).select("found.*").write.parquet(path)
     rows = spark.read.parquet(path)
     width = len(classifier.domains)
     share = [F.col("shares")[k] for k in range(width)]
 
     def totals(values: list[Column]) -> np.ndarray:
-        found = rows.agg(*[F.sum(F.col("tokens") * value).alias(str(k)) for k, value in enumerate(values)])
+        found = rows.agg(*[F.sum(F.col("n_tokens") * value).alias(str(k)) for k, value in enumerate(values)])
         return np.array([value or 0.0 for value in found.first()])
 
     natural = totals(share)
@@ -175,16 +177,16 @@ def mixing_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
     texts without letters have no tokens and equal shares.
     """
     names = F.array(*[F.lit(domain) for domain in mixture.classifier.domains]).cast("array<string>")
-    return (documents.select("doc_id", n_tokens("text").alias("n_tokens"),
-                             mixture.posteriors("text", documents.sparkSession).alias("posteriors"))
-            .select("doc_id", "n_tokens", mixture.rate("posteriors").alias("rate"),
-                    F.map_from_arrays(names, "posteriors").alias("shares")))
+    return (documents.select("doc_id", mixture.measured("text", documents.sparkSession).alias("found"))
+            .select("doc_id", "found.*")
+            .select("doc_id", "n_tokens", mixture.rate("shares").alias("rate"),
+                    F.map_from_arrays(names, "shares").alias("shares")))
 
 
 def repeat_by_rate(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document as often as its rate says; a hash of doc_id settles the fraction."""
     fraction = F.pmod(F.xxhash64(F.lit("mixture"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (documents.withColumn("__shares", mixture.posteriors("text", documents.sparkSession))
+    return (documents.withColumn("__shares", mixture.measured("text", documents.sparkSession)["shares"])
             .withColumn("__times", F.floor(mixture.rate("__shares") + fraction).cast("int"))
             .withColumn("__time", F.explode(F.array_repeat(F.lit(0), F.col("__times"))))
             .select(*[F.col(f"`{name}`") for name in documents.columns]))
