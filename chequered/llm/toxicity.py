@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.llm.arrays import letters, span_hashes, text_slices, utf8, words
+from chequered.llm.arrays import letters, list_column, span_hashes, text_slices, utf8, words
 from chequered.llm.sampling import bounded_sample
 
 # Learning reads about this many examples of each label at most.
@@ -28,7 +28,7 @@ BEGINNINGS = (6, 8)
 # A term counts if the examples' labels differ by this many standard errors, and
 # at most so many of the strongest terms are used.
 LEAST_DIFFERENCE = 4.0
-MOST_TERMS = 20_000
+MOST_TERMS = 5_000
 NEIGHBOURS = 15
 BLOCK = 64
 TOXIC_FROM = 0.5
@@ -81,14 +81,15 @@ class ExampleIndex:
     most: np.ndarray
 
     @staticmethod
-    def of(terms: np.ndarray, column: pa.Array, doc_ids: np.ndarray, toxic: np.ndarray) -> "ExampleIndex":
-        """Index examples by ``terms``, which are sorted."""
-        text, term, counts = _counted(column, terms)
-        idf = np.log1p(len(column) / np.maximum(np.bincount(term, minlength=len(terms)), 1))
+    def of(terms: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray], doc_ids: np.ndarray,
+           toxic: np.ndarray) -> "ExampleIndex":
+        """Index examples by ``terms``, which are sorted; ``found`` has what :func:`_counted` returns."""
+        text, term, counts = found
+        idf = np.log1p(len(doc_ids) / np.maximum(np.bincount(term, minlength=len(terms)), 1))
         weights = counts * idf[term]
-        weights = weights / np.sqrt(np.bincount(text, weights ** 2, len(column)))[text]
+        weights = weights / np.sqrt(np.bincount(text, weights ** 2, len(doc_ids)))[text]
         vectors: dict[bytes, list[int]] = {}
-        bounds = np.searchsorted(text, np.arange(len(column) + 1))
+        bounds = np.searchsorted(text, np.arange(len(doc_ids) + 1))
         for row in np.flatnonzero(np.diff(bounds)):
             span = slice(bounds[row], bounds[row + 1])
             vectors.setdefault(term[span].tobytes() + weights[span].round(6).tobytes(), []).append(row)
@@ -175,10 +176,23 @@ def learn_examples(labelled: DataFrame) -> ExampleIndex:
     difference = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
     strongest = (counts.withColumn("difference", difference).where(F.col("difference") >= LEAST_DIFFERENCE)
                  .orderBy(F.desc("difference"), "term").limit(MOST_TERMS).select("term").toPandas())
-    examples = rows.orderBy("doc_id").toArrow()
-    return ExampleIndex.of(np.sort(strongest["term"].to_numpy(np.int64)),
-                           examples.column("text").combine_chunks() if len(examples) else pa.array([], pa.string()),
-                           examples.column("doc_id").to_numpy(), examples.column("toxic").to_numpy())
+    terms = np.sort(strongest["term"].to_numpy(np.int64))
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            text, term, counts = _counted(part.column("text"), terms)
+            offsets = np.searchsorted(text, np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("toxic"), list_column(term, offsets), list_column(counts, offsets)],
+                ["doc_id", "toxic", "terms", "counts"])
+
+    # Only the few known terms of each example come here, not its text.
+    examples = rows.mapInArrow(vectors, "doc_id bigint, toxic double, terms array<bigint>, counts array<bigint>") \
+        .toPandas().sort_values("doc_id", kind="stable")
+    lengths = [len(row) for row in examples["terms"]]
+    found = [np.concatenate([np.zeros(0, np.int64), *examples[name]]).astype(np.int64) for name in ("terms", "counts")]
+    return ExampleIndex.of(terms, (np.repeat(np.arange(len(examples)), lengths), *found),
+                           examples["doc_id"].to_numpy(), examples["toxic"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, examples: ExampleIndex) -> DataFrame:

@@ -199,7 +199,7 @@ def test_block_bounds_lose_no_neighbour():
     texts = [" ".join(rng.choice(vocabulary, rng.integers(1, 8))) for _ in range(900)]
     column = pa.array(texts)
     terms = np.unique(toxicity._terms(column)[0])
-    index = toxicity.ExampleIndex.of(terms, column, np.arange(900), rng.integers(0, 2, 900).astype(float))
+    index = toxicity.ExampleIndex.of(terms, toxicity._counted(column, terms), np.arange(900), rng.integers(0, 2, 900).astype(float))
     for row in range(0, 900, 30):
         _, term, counts = toxicity._counted(column[row:row + 1], terms)
         weights = counts * index.idf[term]
