@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.extremes import rows_at_extreme
-from chequered.plans.common import unique_laps
+from chequered.plans.common import unique_laps, unique_pit_stops
 from chequered.plans.tables import Feeds
 
 
@@ -86,6 +86,42 @@ def circuit_overtaking_difficulty(feeds: Feeds) -> DataFrame:
         .withColumn("changes_per_lap_pair", F.col("position_changes") / F.col("lap_pairs")))
 
 
+def overtakes_per_race(feeds: Feeds) -> DataFrame:
+    """On-track overtakes of every timed race, with the mean of the circuit's races.
+
+    A car overtakes another when it is behind it after one lap and ahead after
+    the next, unless the other stopped in the pits on either lap.  The cars of one
+    lap are compared inside one row, as a field is small.  Races without any
+    recorded stop can't tell such gains apart and are averaged by themselves.
+    """
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    steps = unique_laps(feeds).select(
+        "raceId", "driverId", "lap", "position", F.lag("lap").over(car).alias("lap_before"),
+        F.lag("position").over(car).alias("before"))
+    stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap")
+    slowed = (stops.select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+              .distinct().withColumn("stopped", F.lit(True)))
+    counted = ((F.col("lap_before") == F.col("lap") - 1) & F.col("position").isNotNull()
+               & F.col("before").isNotNull())
+    entry = F.struct("before", "position", F.coalesce("stopped", F.lit(False)).alias("stopped"))
+    fields = (steps.join(slowed, ["raceId", "driverId", "lap"], "left").groupBy("raceId", "lap")
+              .agg(F.collect_list(F.when(counted, entry)).alias("cars")))
+    passed = F.transform(
+        F.filter("cars", lambda car: ~car["stopped"]),
+        lambda car: F.size(F.filter("cars", lambda other: (other["before"] > car["before"])
+                                    & (other["position"] < car["position"]))))
+    races = feeds.races.select("raceId", F.col("circuitId").alias("circuit_id"))
+    recorded = stops.select("raceId").distinct().withColumn("stops_recorded", F.lit(True))
+    per_race = (fields.groupBy("raceId").agg(
+        F.sum(F.aggregate(passed, F.lit(0), lambda total, n: total + n)).alias("overtakes"))
+        .join(races, "raceId", "left").join(recorded, "raceId", "left")
+        .withColumn("stops_recorded", F.coalesce("stops_recorded", F.lit(False))))
+    means = (per_race.where(F.col("circuit_id").isNotNull()).groupBy("circuit_id", "stops_recorded")
+             .agg(F.avg("overtakes").alias("circuit_mean")))
+    return per_race.join(means, ["circuit_id", "stops_recorded"], "left").select(
+        F.col("raceId").alias("race_id"), "circuit_id", "overtakes", "stops_recorded", "circuit_mean")
+
+
 def laps_led(feeds: Feeds) -> DataFrame:
     """Laps led per driver and race, with the driver's total over the season.
 
@@ -210,6 +246,10 @@ def circuit_overtaking_difficulty_job(spark: SparkSession, feed_dir: str) -> Dat
     return circuit_overtaking_difficulty(Feeds(spark, feed_dir))
 
 
+def overtakes_per_race_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return overtakes_per_race(Feeds(spark, feed_dir))
+
+
 def laps_led_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return laps_led(Feeds(spark, feed_dir))
 

@@ -35,6 +35,30 @@ def constructor_standings_by_id(feeds: Feeds) -> DataFrame:
     return standings_by_id(feeds, "constructorId", "constructor_id")
 
 
+# Points for the first ten places, whatever the season.
+ERA_POINTS = [25, 18, 15, 12, 10, 8, 6, 4, 2, 1]
+
+
+def era_normalised_standings(feeds: Feeds) -> DataFrame:
+    """Season driver standings with one points scale for every era.
+
+    Every result of a known race scores by its position; the feed's own points
+    are ignored, so drivers of different eras can be compared.
+    """
+    races = feeds.races.select("raceId", F.col("year").alias("race_year"))
+    scale = F.array(*[F.lit(points) for points in ERA_POINTS])
+    placed = F.col("position").between(1, len(ERA_POINTS))
+    totals = (unique_results(feeds).join(races, "raceId")
+              .groupBy("race_year", F.col("driverId").alias("driver_id")).agg(
+        F.countDistinct("raceId").alias("races"),
+        F.sum(F.when(placed, F.get(scale, F.col("position") - 1)).otherwise(0)).alias("total_points"),
+        F.count_if(F.col("position") == 1).alias("wins")))
+    ranked = rank_within(totals, ["race_year"], ["total_points", "wins"])
+    return ranked.select("race_year", "driver_id", "races", "total_points",
+                         (F.col("total_points") / F.col("races")).alias("points_per_race"), "wins",
+                         F.col("rank").cast("int").alias("rank"))
+
+
 def points_by_nationality_season(wide: DataFrame) -> DataFrame:
     """Points, wins and distinct drivers per season and driver nationality."""
     return wide.groupBy("race_year", "driver_nationality").agg(
@@ -194,6 +218,10 @@ def driver_standings_by_id_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return driver_standings_by_id(Feeds(spark, feed_dir))
 
 
+def era_normalised_standings_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return era_normalised_standings(Feeds(spark, feed_dir))
+
+
 def constructor_standings_by_id_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return constructor_standings_by_id(Feeds(spark, feed_dir))
 
@@ -203,7 +231,8 @@ def points_by_nationality_season_job(spark: SparkSession, feed_dir: str) -> Data
 
 
 def constructor_points_share_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return constructor_points_share(reports.constructor_standings_job(spark, feed_dir))
+    return constructor_points_share(
+        reports.constructor_standings(reports.race_results(landed(spark, feed_dir))))
 
 
 def standings_reconciliation_job(spark: SparkSession, feed_dir: str) -> DataFrame:
