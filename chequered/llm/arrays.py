@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -106,7 +106,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     One running polynomial sum over all bytes gives every span by a difference.
     """
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(21, int(len(data)).bit_length())
     powers, inverses = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])

@@ -161,11 +161,13 @@ def fit_mixture(documents: DataFrame, classifier: DomainClassifier, targets: dic
     weights = weights / weights.sum()
     wanted = weights * (natural[weights > 0] / weights[weights > 0]).max()
     solve = np.linalg.pinv(overlap)
-    reached = natural
-    while len(mixture.steps) < STEPS and np.abs(reached - wanted).max() > TOLERANCE * wanted.sum():
+    reached, near = natural, TOLERANCE * wanted.sum()
+    while len(mixture.steps) < STEPS and np.abs(reached - wanted).max() > near:
         mixture.steps.append(solve @ (reached - wanted))
-        rate = mixture.rate("shares")
+        before, rate = reached, mixture.rate("shares")
         reached = totals([part * rate for part in share])
+        if np.abs(reached - before).max() < near / 10:
+            break  # the least rate keeps the targets out of reach
     return mixture
 
 
