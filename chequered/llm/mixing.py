@@ -45,9 +45,9 @@ class DomainClassifier:
     def posteriors(self, column: pa.Array) -> np.ndarray:
         """Share of each domain in each text; equal shares for texts without letters."""
         grams, offsets = byte_grams(column, GRAM_BYTES)
-        shares = np.full((len(column), len(self.domains)), 1 / len(self.domains))
+        shares = np.full((len(column), len(self.domains)), 1 / max(len(self.domains), 1))
         sizes = np.diff(offsets)
-        if not len(grams):
+        if not shares.size or not len(grams):
             return shares
         passages = -(-sizes // PASSAGE)
         text = np.repeat(np.arange(len(column)), passages)
@@ -88,27 +88,40 @@ def learn_domains(labelled: DataFrame) -> DomainClassifier:
     return DomainClassifier(domains, np.log(table / table.sum(axis=0)))
 
 
+def measured(text: str | Column, classifier: DomainClassifier, spark: SparkSession) -> Column:
+    """A struct for each text: ``n_tokens``, its words of letters, and ``shares``, its posteriors."""
+    shared = spark.sparkContext.broadcast(classifier)
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = text_slices([pa.RecordBatch.from_arrays([column], ["text"])])
+            found = [_measure(part.column("text"), shared.value) for part in parts]
+            yield pa.concat_arrays(found) if found else pa.array([], _MEASURED)
+
+    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "n_tokens bigint, shares array<double>")(letters(text))
+
+
+def measure_documents(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``shares`` of every row, stored so that no later step reads texts.
+
+    NULL counts as an empty text; texts without letters have no tokens and equal shares.
+    """
+    spark = documents.sparkSession
+    path = new_work_dir(spark, "mixture")
+    (documents.select("doc_id", measured("text", classifier, spark).alias("found"))
+     .select("doc_id", "found.*").write.parquet(path))
+    return spark.read.parquet(path)
+
+
 @dataclass
 class Mixture:
-    """A classifier and the steps that lead to each document's rate."""
+    """The steps that lead to each document's rate."""
 
     classifier: DomainClassifier
     least_rate: float
     steps: list[np.ndarray] = field(default_factory=list)
 
-    def measured(self, text: str | Column, spark: SparkSession) -> Column:
-        """A struct for each text: ``n_tokens``, its words of letters, and ``shares``, its posteriors."""
-        shared = spark.sparkContext.broadcast(self.classifier)
-
-        def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                parts = text_slices([pa.RecordBatch.from_arrays([column], ["text"])])
-                found = [_measure(part.column("text"), shared.value) for part in parts]
-                yield pa.concat_arrays(found) if found else pa.array([], _MEASURED)
-
-        run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-        return F.arrow_udf(run, "n_tokens bigint, shares array<double>")(letters(text))
-
     def rate(self, shares: str) -> Column:
         """The rate of a document with these posteriors."""
         rate = F.lit(1.0)
@@ -129,22 +142,18 @@ def _measure(column: pa.Array, classifier: DomainClassifier) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(blanks - 1, pa.int64()), shares], fields=list(_MEASURED))
 
 
-def fit_mixture(documents: DataFrame, classifier: DomainClassifier, targets: dict[str, float] | None = None,
+def fit_mixture(rows: DataFrame, classifier: DomainClassifier, targets: dict[str, float] | None = None,
                 flatten: float = 0.7, least_rate: float = 0.0) -> Mixture:
-    """Find the rates that bring ``documents`` (doc_id, text) to target weights.
+    """Find the rates that bring documents, as :func:`measure_documents` returns them, to target weights.
 
     ``targets`` gives weights by domain, 0 for those not named.  Without it each
     domain's own share is raised to the power ``flatten``, which lifts small
     domains.  The total is the least for which no domain has to shrink.
     No rate falls below ``least_rate``.
     """
-    spark = documents.sparkSession
     mixture = Mixture(classifier, least_rate)
     if not classifier.domains:
         return mixture
-    path = new_work_dir(spark, "mixture")
-    documents.select(mixture.measured("text", spark).alias("found")).select("found.*").write.parquet(path)
-    rows = spark.read.parquet(path)
     width = len(classifier.domains)
     share = [F.col("shares")[k] for k in range(width)]
 
@@ -171,24 +180,21 @@ def fit_mixture(documents: DataFrame, classifier: DomainClassifier, targets: dic
     return mixture
 
 
-def mixing_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rate of every document, with its tokens and its share of each domain.
+def mixing_rates(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """The rate of every document that :func:`measure_documents` returned, repeated rows too.
 
     Returns ``doc_id``, ``n_tokens``, ``rate`` and ``shares`` (domain to
-    posterior) for every row, repeated ones too.  NULL counts as an empty text;
-    texts without letters have no tokens and equal shares.
+    posterior).  Where no domain was learned, every rate is 1.
     """
     names = F.array(*[F.lit(domain) for domain in mixture.classifier.domains]).cast("array<string>")
-    return (documents.select("doc_id", mixture.measured("text", documents.sparkSession).alias("found"))
-            .select("doc_id", "found.*")
-            .select("doc_id", "n_tokens", mixture.rate("shares").alias("rate"),
-                    F.map_from_arrays(names, "shares").alias("shares")))
+    return rows.select("doc_id", "n_tokens", mixture.rate("shares").alias("rate"),
+                       F.map_from_arrays(names, "shares").alias("shares"))
 
 
 def repeat_by_rate(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document as often as its rate says; a hash of doc_id settles the fraction."""
     fraction = F.pmod(F.xxhash64(F.lit("mixture"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (documents.withColumn("__shares", mixture.measured("text", documents.sparkSession)["shares"])
+    return (documents.withColumn("__shares", measured("text", mixture.classifier, documents.sparkSession)["shares"])
             .withColumn("__times", F.floor(mixture.rate("__shares") + fraction).cast("int"))
             .withColumn("__time", F.explode(F.array_repeat(F.lit(0), F.col("__times"))))
             .select(*[F.col(f"`{name}`") for name in documents.columns]))
@@ -198,4 +204,5 @@ def mixing_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that lift the smaller languages of ``documents``, whose ``lang`` is the labelled domain."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     classifier = learn_domains(documents.withColumn("domain", F.col("lang")))
-    return mixing_rates(documents, fit_mixture(documents, classifier))
+    rows = measure_documents(documents, classifier)
+    return mixing_rates(rows, fit_mixture(rows, classifier))

@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of smaller languages until all reach their targets; none is dropped."""
     classifier = mixing.learn_domains(docs.withColumn("domain", F.col("lang")))
-    mixture = mixing.fit_mixture(docs, classifier, least_rate=1.0)
+    mixture = mixing.fit_mixture(mixing.measure_documents(docs, classifier), classifier, least_rate=1.0)
     return mixing.repeat_by_rate(docs, mixture)
 
 

@@ -122,15 +122,25 @@ def test_languages_of_documents_not_learned_from(spark, odd_documents, odd_rows,
 def test_mixing_reaches_its_targets(odd_documents, no_documents):
     documents = odd_documents.where("doc_id < 60")
     classifier = mixing.learn_domains(documents.withColumn("domain", F.col("lang")))
-    mixture = mixing.fit_mixture(documents, classifier, {"aa": 1.0, "bb": 3.0})
-    rows = mixing.mixing_rates(documents, mixture).collect()
+    measured = mixing.measure_documents(documents, classifier)
+    mixture = mixing.fit_mixture(measured, classifier, {"aa": 1.0, "bb": 3.0})
+    rows = mixing.mixing_rates(measured, mixture).collect()
     totals = {domain: sum(r.rate * r.n_tokens * r.shares[domain] for r in rows) for domain in ("aa", "bb")}
     assert abs(totals["bb"] / sum(totals.values()) - 0.75) < 0.01 and min(r.rate for r in rows) >= 0
-    assert mixing.mixing_rates(odd_documents, mixture).count() == odd_documents.count()
-    raised = mixing.repeat_by_rate(documents, mixing.fit_mixture(documents, classifier, least_rate=1.0))
+    everything = mixing.measure_documents(odd_documents, classifier)
+    assert mixing.mixing_rates(everything, mixture).count() == odd_documents.count()
+    raised = mixing.repeat_by_rate(documents, mixing.fit_mixture(measured, classifier, least_rate=1.0))
     assert raised.columns == documents.columns and raised.select("doc_id").distinct().count() == 60
-    empty = mixing.fit_mixture(no_documents, mixing.learn_domains(no_documents.withColumn("domain", F.col("lang"))))
-    assert mixing.mixing_rates(no_documents, empty).count() == 0
+
+
+def test_mixing_without_documents_or_domains(odd_documents, no_documents):
+    unlabelled = mixing.learn_domains(odd_documents.withColumn("domain", F.lit(None).cast("string")))
+    for documents in (odd_documents, no_documents):
+        measured = mixing.measure_documents(documents, unlabelled)
+        mixture = mixing.fit_mixture(measured, unlabelled)
+        rates = mixing.mixing_rates(measured, mixture).collect()
+        assert len(rates) == documents.count() and all(r.rate == 1 and r.shares == {} for r in rates)
+        assert mixing.repeat_by_rate(documents, mixture).count() == documents.count()
 
 
 def test_token_store_round_trip(spark, odd_documents, odd_rows, no_documents):
