@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chequered.llm.arrays import letters, list_column, span_hashes, text_slices, utf8, words
 from chequered.llm.sampling import bounded_sample
+from chequered.session import new_work_dir
 
 # Learning reads about this many examples of each label at most.
 LEARN_DOCUMENTS = 4_000
@@ -93,7 +94,13 @@ class ExampleIndex:
         for row in np.flatnonzero(np.diff(bounds)):
             span = slice(bounds[row], bounds[row + 1])
             vectors.setdefault(term[span].tobytes() + weights[span].round(6).tobytes(), []).append(row)
-        groups = list(vectors.values())
+
+        def strongest(rows: list[int]) -> list[int]:
+            span = slice(bounds[rows[0]], bounds[rows[0] + 1])
+            return term[span][np.argsort(-weights[span], kind="stable")].tolist()
+
+        # Examples with the same strongest terms share blocks, which keeps the bounds of others low.
+        groups = sorted(vectors.values(), key=strongest)
         blocks = -(-len(groups) // BLOCK)
         spans = [np.arange(bounds[rows[0]], bounds[rows[0] + 1]) for rows in groups]
         at = np.concatenate(spans or [np.zeros(0, np.int64)])
@@ -121,8 +128,9 @@ class ExampleIndex:
         rest = rest[(bounds[rest] >= least - 1e-9) & (bounds[rest] > 0)]
         if len(rest):
             found = np.maximum(found, self._cosines(term, weights, rest))
-        best = np.argsort(-found.round(9), kind="stable")[:number]
-        best = best[found[best] > 0]
+        least = np.partition(found, -number)[-number] if len(found) >= number else 0.0
+        best = np.flatnonzero((found >= least - 1e-9) & (found > 0))
+        best = best[np.argsort(-found[best].round(9), kind="stable")[:number]]
         return best, found[best]
 
     def _cosines(self, term: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
@@ -150,10 +158,18 @@ class ExampleIndex:
         return scores, evidence
 
 
-def learn_examples(labelled: DataFrame) -> ExampleIndex:
-    """An index from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows without label are left out."""
-    rows = bounded_sample(labelled.select("doc_id", "text", "toxic"), "doc_id", "toxic", LEARN_DOCUMENTS)
-    rows = rows.select("doc_id", letters("text").alias("text"), F.col("toxic").cast("double").alias("toxic"))
+def learn_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
+    """An index from ``documents`` (``doc_id``, ``text``) that ``labels`` marks ``toxic`` (0 or 1) by ``doc_id``.
+
+    Labels are sampled before they meet the texts, so that they fit into every
+    task's memory and no text moves; rows without label are left out.
+    """
+    chosen = bounded_sample(labels.select("doc_id", "toxic"), "doc_id", "toxic", LEARN_DOCUMENTS)
+    path = new_work_dir(documents.sparkSession, "toxicity")
+    (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+     .select("doc_id", letters("text").alias("text"), F.col("toxic").cast("double").alias("toxic"))
+     .write.parquet(path))
+    rows = documents.sparkSession.read.parquet(path)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -227,6 +243,6 @@ def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score the table ``documents`` by examples from ``labels`` that aren't held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out("doc_id")).select("doc_id", "toxic")
-    examples = learn_examples(documents.select("doc_id", "text").join(labels, "doc_id"))
+    examples = learn_examples(documents, labels)
     return score_toxicity(documents, examples).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "evidence")

@@ -193,13 +193,13 @@ def examples(spark):
 
 
 def test_toxicity_of_unseen_texts_and_its_evidence(spark, examples, no_documents):
-    index = toxicity.learn_examples(examples)
+    index = toxicity.learn_examples(examples.drop("toxic"), examples.drop("text"))
     unseen = spark.createDataFrame([(1, "you grumbleface of a snotbag"), (2, "other3 thing4 words"), (3, None), (4, "")],
                                    "doc_id BIGINT, text STRING")
     got = {r.doc_id: r for r in toxicity.score_toxicity(unseen, index).collect()}
     assert [got[i].predicted for i in (1, 2, 3, 4)] == [1, 0, 0, 0]
     assert got[1].evidence and all(i % 5 == 0 for i in got[1].evidence)
-    nothing = toxicity.learn_examples(no_documents.withColumn("toxic", F.lit(0)))
+    nothing = toxicity.learn_examples(no_documents, examples)
     assert toxicity.score_toxicity(unseen, nothing).agg(F.max("score")).first()[0] == 0
 
 
