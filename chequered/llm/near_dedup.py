@@ -14,6 +14,11 @@ texts are compared with the bucket's most central text instead of with each
 other; texts left over are compared with the most central of another class,
 until a pass finds no new link.  Pairs thus grow with the texts, not with the
 square of a group.
+
+Two texts may resemble each other but no central one.  So the texts of buckets
+that still hold several classes are joined exactly, by their rarest shingles:
+similar texts must share one of these.  Frequencies are counted in a sample of
+texts; they settle the order of shingles and thereby the cost, not the result.
 """
 
 from __future__ import annotations
@@ -25,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.llm.arrays import list_column, mix, span_hashes, text_slices, utf8, word_shingles, words
+from chequered.llm.arrays import (SLICE_BYTES, list_column, list_values, mix, slices, span_hashes, text_slices,
+                                  utf8, word_shingles, words)
 from chequered.operators.graph import min_label_components
 from chequered.session import new_work_dir
 
@@ -33,6 +39,9 @@ WIDTH = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+# Shingles are counted in about this many texts, and at most so many are told apart by frequency.
+COUNTED_TEXTS = 50_000
+MOST_COUNTED = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -167,10 +176,21 @@ def _classes(spark: SparkSession, texts: DataFrame, sketches: DataFrame, root: s
         _verified(pairs, sets).write.parquet(f"{root}/links/{turn}")
         new = spark.read.parquet(f"{root}/links/{turn}")
         if not new.limit(1).count():
-            return labels
+            break
         links = new if links is None else links.unionByName(new)
-        groups = links.unionByName(links.select("center", F.col("center").alias("digest")))
-        labels = min_label_components(groups, "digest", ["center"])
+        labels = _joined(links)
+
+    _rare_shingles(buckets, labels, sets).write.parquet(f"{root}/rare")
+    _verified(_remaining_pairs(spark.read.parquet(f"{root}/rare")), sets).write.parquet(f"{root}/links/rest")
+    rest = spark.read.parquet(f"{root}/links/rest")
+    if not rest.limit(1).count():
+        return labels
+    return _joined(rest if links is None else links.unionByName(rest))
+
+
+def _joined(links: DataFrame) -> DataFrame:
+    groups = links.unionByName(links.select("center", F.col("center").alias("digest")))
+    return min_label_components(groups, "digest", ["center"])
 
 
 def _first_pairs(buckets: DataFrame) -> DataFrame:
@@ -182,8 +202,7 @@ def _first_pairs(buckets: DataFrame) -> DataFrame:
 
 def _further_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """In buckets of several classes: the most central text outside the leading class with the others."""
-    placed = buckets.join(labels, "digest", "left").withColumn(
-        "label", F.coalesce("component_id", "digest"))
+    placed = _placed(buckets, labels)
     entry = F.struct("central", "digest", "label")
     leading = placed.groupBy("band").agg(F.max(entry).alias("first"), F.min("label").alias("low"),
                                          F.max("label").alias("high")).where("low <> high")
@@ -193,6 +212,69 @@ def _further_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("next.digest").alias("center"), "digest").distinct())
 
 
+def _placed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    return buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("component_id", "digest"))
+
+
+def _rare_shingles(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rarest shingles of every text in a bucket of several classes, a row each.
+
+    Taken are as many as a text may lack in a similar one, and one more.
+    ``place`` counts from the rarest; ``size`` is the number of all shingles.
+    """
+    placed = _placed(buckets, labels).select("band", "digest", "central", F.xxhash64("label").alias("label"))
+    several = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    mixed = (placed.join(several.select("band"), "band")
+             .groupBy("digest").agg(F.first("label").alias("label"), F.first("central").alias("central")))
+
+    share = min(COUNTED_TEXTS / max(sets.count(), 1), 1.0)
+    counted = (sets.where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30))
+               .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+               .orderBy(F.desc("count"), "shingle").limit(MOST_COUNTED).toPandas().sort_values("shingle"))
+    shared = sets.sparkSession.sparkContext.broadcast(
+        (counted["shingle"].to_numpy(np.int32), counted["count"].to_numpy(np.int32)))
+
+    def rarest(batches):
+        known, counts = shared.value
+        for part in slices(batches, lambda batch: list_values(batch.column("shingles"))[1], SLICE_BYTES // 4):
+            shingles, offsets = list_values(part.column("shingles"))
+            sizes = np.diff(offsets)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            often = np.zeros(len(shingles), np.int32)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                often = np.where(known[at] == shingles, counts[at], 0)
+            order = np.lexsort((shingles, often, text))
+            taken = np.minimum(sizes - np.ceil(SIMILARITY * sizes - 1e-6).astype(np.int64) + 1, sizes)
+            first = np.arange(len(shingles)) - offsets[text] < taken[text]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("digest"), pa.array(sizes, pa.int32()),
+                 list_column(shingles[order][first], np.concatenate([[0], np.cumsum(taken)]))],
+                ["digest", "size", "rarest"])
+
+    return (sets.mapInArrow(rarest, "digest binary, size int, rarest array<int>").join(mixed, "digest")
+            .select("digest", "label", "central", "size", F.posexplode("rarest").alias("place", "shingle")))
+
+
+def _remaining_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs of different classes that share a rare shingle and may still be similar.
+
+    Behind the first common shingle both must have as many left as similar texts
+    of their sizes share.  Texts of a shingle's leading class are compared with
+    those of others only, so a large class costs no more than its size.
+    """
+    leading = rare.groupBy("shingle").agg(
+        F.max(F.struct("central", "label"))["label"].alias("leading"),
+        F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    common = rare.withColumn("left", F.col("size") - F.col("place")).join(leading.select("shingle", "leading"), "shingle")
+    a, b = common.where("label <> leading").alias("a"), common.alias("b")
+    enough = ((1 + SIMILARITY) * F.least("a.left", "b.left") + 1e-6
+              >= SIMILARITY * (F.col("a.size") + F.col("b.size")))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & enough)
+            .select(F.greatest("a.digest", "b.digest").alias("center"), F.least("a.digest", "b.digest").alias("digest"))
+            .distinct())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose shingle sets have a Jaccard similarity of SIMILARITY or more.
 

@@ -62,6 +62,19 @@ def test_near_dedup_classes_equal_brute_force(spark, odd_documents, odd_rows, no
     assert near_dedup.near_duplicates(no_documents).count() == 0
 
 
+def test_near_dedup_finds_pairs_among_pages_of_one_template(spark):
+    rng = np.random.default_rng(3)
+    template = [f"t{k}" for k in range(404)]
+    rows = []
+    for pair in range(250):
+        own = [f"w{k}" for k in rng.integers(0, 10**9, 55)]
+        # Strangers share the template alone and are 0.78 alike, the two of a pair 0.84.
+        rows += [(2 * pair + k, " ".join(template + own[:15] + [f"x{n}" for n in rng.integers(0, 10**9, 40)]))
+                 for k in range(2)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(500)}
+
+
 def test_sketches_estimate_probability_jaccard():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     signs = [near_dedup.sketch(near_dedup.mix(x), np.zeros(300, int), np.ones(300), 1, 4000) for x in (a, b)]
