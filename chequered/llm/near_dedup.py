@@ -1,11 +1,13 @@
 """Near-duplicate texts by ProbMinHash sketches, banding and exact verification.
 
-Each text is its set of five-word shingles, a shingle weighing 1 + ln(count).
-The points of a Poisson process per shingle, whose rate is the weight, fall
-into the registers of a sketch; each register keeps the shingle that reached it
-first.  Two sketches agree in a register with the probability Jaccard of the
-weighted shingles.  Shingles whose points come later than a text needs to fill
-its registers are dropped at once, so long texts cost little more than reading.
+Each text is its set of five-word shingles.  One that is repeated weighs a little
+more, ``MOST_WEIGHT`` at most, so that texts which are similar as plain sets are
+similar by weight too, however often a passage recurs.  The points of a Poisson
+process per shingle, whose rate is the weight, fall into the registers of a
+sketch; each register keeps the shingle that reached it first.  Two sketches
+agree in a register with the probability Jaccard of the weighted shingles.
+Shingles whose points come later than a text needs to fill its registers are
+dropped at once, so long texts cost little more than reading.
 
 Sketches are cut into bands, and texts that agree in a whole band are
 candidates.  Links are verified on the shingle sets themselves: a link is a
@@ -39,6 +41,7 @@ WIDTH = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+MOST_WEIGHT = 1.1
 # Shingles are counted in about this many texts, and at most so many are told apart by frequency.
 COUNTED_TEXTS = 50_000
 MOST_COUNTED = 1 << 20
@@ -96,7 +99,7 @@ def sketch(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, texts: int
 def band_keys(column: pa.Array, width: int = WIDTH, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
     """One 64-bit key per text and band; texts without words share a key."""
     hashes, text, counts = _counted(*_shingles(column, width))
-    signs = sketch(hashes, text, 1 + np.log(counts), len(column), bands * rows)
+    signs = sketch(hashes, text, MOST_WEIGHT - (MOST_WEIGHT - 1) / counts, len(column), bands * rows)
     keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64) * _STEP, (len(column), 1))
     for k in range(rows):
         keys = mix(keys ^ signs[:, k::rows])

@@ -75,6 +75,14 @@ def test_near_dedup_finds_pairs_among_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(500)}
 
 
+def test_similar_texts_share_a_band_however_often_a_passage_recurs():
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        shared, *own = [" ".join(f"w{n}" for n in rng.integers(0, 10**9, size)) for size in (904, 96, 96)]
+        keys = near_dedup.band_keys(pa.array([" ".join([shared] + [passage] * 20) for passage in own]))
+        assert (keys[0] == keys[1]).any()
+
+
 def test_sketches_estimate_probability_jaccard():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     signs = [near_dedup.sketch(near_dedup.mix(x), np.zeros(300, int), np.ones(300), 1, 4000) for x in (a, b)]
