@@ -44,7 +44,7 @@ ROWS = 5
 MOST_WEIGHT = 1.1
 # Shingles are counted in about this many texts, and at most so many are told apart by frequency.
 COUNTED_TEXTS = 50_000
-MOST_COUNTED = 1 << 20
+MOST_COUNTED = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -183,7 +183,7 @@ def _classes(spark: SparkSession, texts: DataFrame, sketches: DataFrame, root: s
         links = new if links is None else links.unionByName(new)
         labels = _joined(links)
 
-    _rare_shingles(buckets, labels, sets).write.parquet(f"{root}/rare")
+    _rare_shingles(buckets, labels, sets, root).write.parquet(f"{root}/rare")
     _verified(_remaining_pairs(spark.read.parquet(f"{root}/rare")), sets).write.parquet(f"{root}/links/rest")
     rest = spark.read.parquet(f"{root}/links/rest")
     if not rest.limit(1).count():
@@ -219,7 +219,7 @@ def _placed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("component_id", "digest"))
 
 
-def _rare_shingles(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def _rare_shingles(buckets: DataFrame, labels: DataFrame, sets: DataFrame, root: str) -> DataFrame:
     """The rarest shingles of every text in a bucket of several classes, a row each.
 
     Taken are as many as a text may lack in a similar one, and one more.
@@ -230,12 +230,8 @@ def _rare_shingles(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Da
     mixed = (placed.join(several.select("band"), "band")
              .groupBy("digest").agg(F.first("label").alias("label"), F.first("central").alias("central")))
 
-    share = min(COUNTED_TEXTS / max(sets.count(), 1), 1.0)
-    counted = (sets.where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30))
-               .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
-               .orderBy(F.desc("count"), "shingle").limit(MOST_COUNTED).toPandas().sort_values("shingle"))
-    shared = sets.sparkSession.sparkContext.broadcast(
-        (counted["shingle"].to_numpy(np.int32), counted["count"].to_numpy(np.int32)))
+    known, counts = _frequent_shingles(sets, f"{root}/counted")
+    shared = sets.sparkSession.sparkContext.broadcast((known, counts))
 
     def rarest(batches):
         known, counts = shared.value
@@ -259,6 +255,24 @@ def _rare_shingles(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Da
             .select("digest", "label", "central", "size", F.posexplode("rarest").alias("place", "shingle")))
 
 
+def _frequent_shingles(sets: DataFrame, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of a sample of texts, sorted, and how many of these texts have each."""
+    share = min(COUNTED_TEXTS / max(sets.count(), 1), 1.0)
+    (sets.where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30))
+     .select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).cast("int").alias("n"))
+     .where("n > 1").write.parquet(path))
+    counted = sets.sparkSession.read.parquet(path)
+    # The least count is found first, so that only the shingles that are used come here.
+    least, total = 1 << 31, 0
+    for n, shingles in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        total += shingles
+        if total > MOST_COUNTED:
+            break
+        least = n
+    found = counted.where(F.col("n") >= least).toPandas().sort_values("shingle")
+    return found["shingle"].to_numpy(np.int32), found["n"].to_numpy(np.int32)
+
+
 def _remaining_pairs(rare: DataFrame) -> DataFrame:
     """Pairs of different classes that share a rare shingle and may still be similar.
 
