@@ -22,8 +22,8 @@ from chequered.llm.arrays import letters, list_column, span_hashes, text_slices,
 from chequered.llm.sampling import bounded_sample
 from chequered.session import new_work_dir
 
-# Learning reads about this many examples of each label at most.
-LEARN_DOCUMENTS = 4_000
+# Learning reads about this many examples at most, the same share of every label.
+LEARN_DOCUMENTS = 8_000
 # Terms are whole words and their beginnings of these many bytes.
 BEGINNINGS = (6, 8)
 # A term counts if the examples' labels differ by this many standard errors, and
@@ -162,9 +162,11 @@ def learn_examples(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     """An index from ``documents`` (``doc_id``, ``text``) that ``labels`` marks ``toxic`` (0 or 1) by ``doc_id``.
 
     Labels are sampled before they meet the texts, so that they fit into every
-    task's memory and no text moves; rows without label are left out.
+    task's memory and no text moves; rows without label are left out.  The sample
+    keeps the share of toxic examples, on which the scores rest.
     """
-    chosen = bounded_sample(labels.select("doc_id", "toxic"), "doc_id", "toxic", LEARN_DOCUMENTS)
+    labelled = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic", F.lit(0).alias("all"))
+    chosen = bounded_sample(labelled, "doc_id", "all", LEARN_DOCUMENTS).drop("all")
     path = new_work_dir(documents.sparkSession, "toxicity")
     (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
      .select("doc_id", letters("text").alias("text"), F.col("toxic").cast("double").alias("toxic"))

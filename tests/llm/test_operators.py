@@ -224,6 +224,14 @@ def test_toxicity_of_unseen_texts_and_its_evidence(spark, examples, no_documents
     assert toxicity.score_toxicity(unseen, nothing).agg(F.max("score")).first()[0] == 0
 
 
+def test_sampled_examples_keep_the_share_of_toxic_ones(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARN_DOCUMENTS", 500)
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"),
+                                    (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    index = toxicity.learn_examples(rows.drop("toxic"), rows.drop("text"))
+    assert abs(index.idle_share - 0.1) < 0.05
+
+
 def test_block_bounds_lose_no_neighbour():
     rng = np.random.default_rng(2)
     vocabulary = [f"term{k}" for k in range(40)]
