@@ -29,7 +29,7 @@ BEGINNINGS = (6, 8)
 # A term counts if the examples' labels differ by this many standard errors, and
 # at most so many of the strongest terms are used.
 LEAST_DIFFERENCE = 4.0
-MOST_TERMS = 5_000
+MOST_TERMS = 20_000
 NEIGHBOURS = 15
 BLOCK = 64
 TOXIC_FROM = 0.5

@@ -232,6 +232,13 @@ def test_sampled_examples_keep_the_share_of_toxic_ones(spark, monkeypatch):
     assert abs(index.idle_share - 0.1) < 0.05
 
 
+def test_all_of_many_telling_terms_are_used(spark):
+    words = " ".join(a + b + c for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst" for c in "abcdefghijklmnop")
+    rows = spark.range(200).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    texts = rows.select("doc_id", F.when(F.col("toxic") == 1, words).otherwise("other words").alias("text"))
+    assert len(toxicity.learn_examples(texts, rows).terms) == 6400
+
+
 def test_block_bounds_lose_no_neighbour():
     rng = np.random.default_rng(2)
     vocabulary = [f"term{k}" for k in range(40)]
