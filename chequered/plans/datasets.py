@@ -18,6 +18,7 @@ from chequered.functions.columns import (date_and_clock_to_timestamp, full_name,
                                          label_column, run_time_column)
 from chequered.operators.relational import project
 from chequered.sources import readers, schemas
+from chequered.sources.json_arrays import read_json_arrays
 
 # Placeholders in a spec's column list for the two lineage columns.
 LABEL = "<label>"
@@ -178,9 +179,10 @@ def read_raw(spark: SparkSession, spec: FeedSpec, raw_root: str) -> DataFrame:
     if spec.fmt == "csv":
         return readers.read_csv(spark, path, spec.schema, header=spec.header,
                                 options=spec.options)
+    if spec.fmt == "json" and spec.multiline:
+        return read_json_arrays(spark, path, spec.schema, spec.options)
     if spec.fmt == "json":
-        return readers.read_json(spark, path, spec.schema, multiline=spec.multiline,
-                                 options=spec.options)
+        return readers.read_json(spark, path, spec.schema, options=spec.options)
     raise ValueError(f"unknown feed format {spec.fmt!r}")
 
 

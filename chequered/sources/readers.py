@@ -33,9 +33,9 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType, *,
               multiline: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
     """JSON lines, or with ``multiline`` whole JSON documents.
 
-    A document holding an array yields one row per element.  A multi-line
-    document cannot be split, so each file is read by one task: deliver large
-    feeds as a folder of documents to read them in parallel.
+    A document holding an array yields one row per element, and each document
+    is read by one task.  :func:`chequered.sources.json_arrays.read_json_arrays`
+    reads large arrays of records by many tasks.
     """
     reader = spark.read.schema(schema).option("multiLine", multiline)
     for key, value in (options or {}).items():
