@@ -92,12 +92,3 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str,
     batch = df.select(*target_columns).hint("rebalance", partition_column)
     with _session_setting(spark, _OVERWRITE_MODE, "dynamic"):
         batch.write.insertInto(table, overwrite=True)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Replace only the partitions of the dataset at ``path`` that ``df`` has rows for.
-
-    The dataset is created if there is none; all other partitions stay untouched.
-    """
-    (df.hint("rebalance", partition_column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path))
