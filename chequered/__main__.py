@@ -79,6 +79,8 @@ def main(argv: list[str] | None = None) -> None:
     publish.add_argument("--presentation", required=True)
     publish.add_argument("--by-season", action="store_true",
                          help="store the wide results table in one folder per season")
+    publish.add_argument("--versions", action="store_true",
+                         help="keep the old tables readable until the new ones are complete")
     report = commands.add_parser("report", help="run one analytics job")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--feeds", required=True)
@@ -97,7 +99,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "publish":
         tables = RacingTables.from_processed(spark, args.processed)
         reports.publish_reports(spark, tables, args.presentation,
-                                race_results_by_season=args.by_season).show(truncate=False)
+                                race_results_by_season=args.by_season,
+                                versioned=args.versions).show(truncate=False)
     elif args.command == "results-batch":
         raw = readers.read_json(spark, args.raw, RESULTS.schema)
         load_results_batch(spark, raw, args.table, args.location, args.label)

@@ -19,6 +19,7 @@ from chequered.operators.relational import (rank_within, sort_by, standings_orde
 from chequered.plans.tables import RacingTables, landed
 from chequered.session import new_work_dir
 from chequered.sources import readers, writers
+from chequered.sources.versions import VersionedDataset
 
 RACE_RESULTS_COLUMNS = [
     "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -122,25 +123,30 @@ def team_all_time_points(t: RacingTables, team: str | None = None) -> DataFrame:
 
 def publish_reports(spark: SparkSession, t: RacingTables, presentation_root: str,
                     run_time: dt.datetime | None = None,
-                    race_results_by_season: bool = False) -> DataFrame:
+                    race_results_by_season: bool = False, versioned: bool = False) -> DataFrame:
     """Rebuild and store race_results, driver_standings and constructor_standings.
 
     The standings read the stored race_results, so the joins run once.  Each
     table is replaced whole; the result lists each table with its row count.
     With ``race_results_by_season`` the wide table is stored in one folder
-    per season, so readers filtering on a season skip the other folders.
+    per season, so readers filtering on a season skip the other folders.  With
+    ``versioned`` the tables are :class:`~chequered.sources.versions.VersionedDataset`:
+    readers see the old table until the new one is complete.
     """
-    root = presentation_root.rstrip("/")
-    writers.write_dataset(race_results(t, run_time), f"{root}/race_results",
-                          "race_year" if race_results_by_season else None)
-    stored = readers.read_parquet(spark, f"{root}/race_results", RACE_RESULTS_SCHEMA).select(
-        *RACE_RESULTS_COLUMNS)
-    writers.write_dataset(driver_standings(stored), f"{root}/driver_standings")
-    writers.write_dataset(constructor_standings(stored), f"{root}/constructor_standings")
-    counts = []
-    for name in ("race_results", "driver_standings", "constructor_standings"):
-        counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
-    return spark.createDataFrame(counts, "dataset string, rows bigint")
+    def store(report: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        path = f"{presentation_root.rstrip('/')}/{name}"
+        if versioned:
+            dataset = VersionedDataset(spark, path, partition_by)
+            dataset.publish(report)
+            return dataset.read()
+        writers.write_dataset(report, path, partition_by)
+        return readers.read_parquet(spark, path, report.schema).select(*report.columns)
+
+    wide = store(race_results(t, run_time), "race_results", "race_year" if race_results_by_season else None)
+    stored = {"race_results": wide, "driver_standings": store(driver_standings(wide), "driver_standings"),
+              "constructor_standings": store(constructor_standings(wide), "constructor_standings")}
+    return spark.createDataFrame([(name, table.count()) for name, table in stored.items()],
+                                 "dataset string, rows bigint")
 
 
 # Jobs over raw feeds landed as Parquet under a folder.

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chequered.sources.writers import dealt_to_writers
+
 _LOG = ("version BIGINT, published_at TIMESTAMP, columns STRING, "
         "parts ARRAY<STRUCT<value: STRING, load: STRING>>")
 _LOAD = "__load"
@@ -89,7 +91,7 @@ class VersionedDataset:
         if not self._partition_by:
             df.write.parquet(path)
             return {"": load}
-        df.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(path)
+        dealt_to_writers(df, self._partition_by).write.partitionBy(self._partition_by).parquet(path)
         values = self._spark.read.schema(df.schema).parquet(path).select(self._partition_by).distinct()
         return {_text(value): load for value, in values.select(F.col(self._partition_by).cast("string")).collect()}
 

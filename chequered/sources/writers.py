@@ -14,26 +14,32 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 INPUTS_PER_FILE = 64
 
 
+def dealt_to_writers(df: DataFrame, partition_by: str, inputs_per_file: int = INPUTS_PER_FILE) -> DataFrame:
+    """Deal rows to writing tasks by partition, so that each folder gets one file.
+
+    Rows are hash-partitioned on the key into ``spark.sql.shuffle.partitions``
+    tasks: many small folders are then written by all tasks in parallel rather
+    than by the single task adaptive coalescing would leave for a small input.
+    Rows that come from input tasks far apart go to different writers, so a key
+    that holds much of a large dataset is split over several files.
+    """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    source = F.floor(F.spark_partition_id() / inputs_per_file)
+    return df.withColumn("__source", source).repartition(writers, partition_by, "__source").drop("__source")
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = None,
                   inputs_per_file: int = INPUTS_PER_FILE) -> None:
     """Replace the dataset at ``path`` whole.
 
     With ``partition_by`` one folder is written per key value and folders of
     keys absent from ``df`` are removed (static overwrite, whatever the
-    session default is).  Rows are first hash-partitioned on the key into
-    ``spark.sql.shuffle.partitions`` writer tasks: each folder then gets one
-    file, and many small folders are written by all tasks in parallel rather
-    than by the single task adaptive coalescing would leave for a small input.
-    Rows that come from input tasks far apart go to different writers, so a key
-    that holds much of a large dataset is split over several files.
+    session default is).  The old dataset goes before the new one is complete;
+    :mod:`chequered.sources.versions` keeps it until then.
     """
-    writer_df = df
     if partition_by:
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        source = F.floor(F.spark_partition_id() / inputs_per_file)
-        writer_df = (df.withColumn("__source", source)
-                     .repartition(writers, partition_by, "__source").drop("__source"))
-    writer = writer_df.write.mode("overwrite").format("parquet")
+        df = dealt_to_writers(df, partition_by, inputs_per_file)
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = (writer.partitionBy(partition_by)
                   .option("partitionOverwriteMode", "static"))

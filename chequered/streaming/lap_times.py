@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequered.plans.datasets import LAP_TIMES, conform
-from chequered.streaming.sinks import LOG_COLUMNS, batch_log_writer, start_with_trigger
+from chequered.streaming.sinks import BatchLog, start_with_trigger
 
 
 def start_lap_times_ingest(spark: SparkSession, watch_dir: str, processed_dir: str,
@@ -66,9 +66,9 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
     the processing-time ``state_window`` in which its rows arrived; a
     watermark drops the state of windows closed for longer than
     ``state_retention``, so state stays bounded by the cars seen recently.
-    Every batch emits the cars it changed (update mode) into an idempotent
-    batch log, and :func:`read_live_positions` merges the log by greatest
-    lap, so a car's rows split over two windows still give one row.
+    Every batch emits the cars it changed (update mode) into a log that keeps
+    each car's greatest lap, so a car's rows split over two windows still give
+    one row.
     """
     stream = spark.readStream.schema(LAP_TIMES.schema)
     if files_per_batch:
@@ -85,18 +85,16 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
                               F.col("latest.milliseconds").alias("milliseconds"))
     writer = (positions.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_log_writer(table_dir)))
+              .foreachBatch(_positions_log(spark, table_dir).writer()))
     return start_with_trigger(writer, available_now, interval)
 
 
 def read_live_positions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current position table: for every car the row of its greatest lap.
+    """Current position table: for every car the row of its greatest lap."""
+    return _positions_log(spark, table_dir).read()
 
-    Merging by greatest lap rather than by latest batch gives the same table
-    and stays right whatever order the batches were written in.
-    """
-    log = spark.read.schema(f"{POSITIONS_SCHEMA}, {LOG_COLUMNS}").parquet(table_dir)
-    latest = log.groupBy("race_id", "driver_id").agg(
-        F.max(F.struct("last_lap", "position", "milliseconds")).alias("row"))
-    return latest.select("race_id", "driver_id", "row.last_lap", "row.position",
-                         "row.milliseconds")
+
+def _positions_log(spark: SparkSession, table_dir: str) -> BatchLog:
+    """Rows by greatest lap rather than by latest batch, so a late row can't set a car back."""
+    return BatchLog(spark, table_dir, ["race_id", "driver_id"], POSITIONS_SCHEMA,
+                    newest=F.struct("last_lap", "position", "milliseconds"))

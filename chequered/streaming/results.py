@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,12 @@ from chequered.operators.relational import rank_within, standings_order, totals_
 from chequered.plans.datasets import RESULTS, conform
 from chequered.plans.reports import DRIVER_STANDINGS_COLUMNS, race_results
 from chequered.plans.tables import RacingTables
-from chequered.streaming.sinks import (ATTEMPT, BATCH, LOG_COLUMNS, batch_log_writer,
-                                       read_latest, start_with_trigger)
+from chequered.sources.versions import VersionedDataset
+from chequered.streaming.sinks import BatchLog, start_with_trigger
 
 DELIVERY = "__delivery"
 UPSERT_SCHEMA = ("result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
                  "position INT, position_text STRING, points FLOAT, laps INT, milliseconds INT")
-STANDINGS_SCHEMA = ("race_year INT, driver_name STRING, driver_nationality STRING, team STRING, "
-                    "total_points DOUBLE, wins BIGINT, rank INT")
 
 
 def _results_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None):
@@ -38,8 +35,8 @@ def start_results_upsert(spark: SparkSession, source_dir: str, table_dir: str,
 
     A redelivered result replaces the stored row instead of adding one.  The
     stream itself is stateless; within a batch the row delivered last, by the
-    file's time and name and the row's place in it, wins.  Each batch lands in an idempotent batch log
-    that :func:`read_upserted_results` merges by key.
+    file's time and name and the row's place in it, wins.  Batches are stored in a
+    :class:`~chequered.streaming.sinks.BatchLog`, which stays short by itself.
     """
     rows = _results_stream(spark, source_dir, files_per_batch).select(
         F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
@@ -50,28 +47,28 @@ def start_results_upsert(spark: SparkSession, source_dir: str, table_dir: str,
                  "_metadata.row_index").alias(DELIVERY))
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_log_writer(table_dir, ["result_id"], DELIVERY)))
+              .foreachBatch(results_log(spark, table_dir).writer(DELIVERY)))
     return start_with_trigger(writer, available_now, interval)
 
 
+def results_log(spark: SparkSession, table_dir: str) -> BatchLog:
+    """The stored results table, keyed by result id."""
+    return BatchLog(spark, table_dir, ["result_id"], UPSERT_SCHEMA)
+
+
 def read_upserted_results(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed results table: one row per result id, latest delivery wins."""
-    return read_latest(spark, table_dir, ["result_id"], UPSERT_SCHEMA)
+    return results_log(spark, table_dir).read()
 
 
-def standings_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing each batch's ranked standings as a new snapshot.
+def standings_writer(dataset: VersionedDataset) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that publishes each batch's ranked standings as a version.
 
-    Every attempt writes to a fresh ``batch_id=<n>/attempt=<uuid>`` folder, so
-    nothing is deleted and a replayed batch only adds an identical snapshot.
+    A batch that is run again only adds an identical version.
     """
-    root = table_dir.rstrip("/")
-
     def write(totals: DataFrame, batch_id: int) -> None:
-        ranked = rank_within(totals, ["race_year"], standings_order()).select(
-            *DRIVER_STANDINGS_COLUMNS)
-        ranked.write.mode("errorifexists").parquet(
-            f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+        ranked = rank_within(totals, ["race_year"], standings_order())
+        dataset.publish(ranked.select(*DRIVER_STANDINGS_COLUMNS))
     return write
 
 
@@ -97,15 +94,10 @@ def start_standings(spark: SparkSession, source_dir: str, static_tables: RacingT
     totals = totals_and_wins(wide, ["race_year", "driver_name", "driver_nationality", "team"])
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(standings_writer(table_dir)))
+              .foreachBatch(standings_writer(VersionedDataset(spark, table_dir))))
     return start_with_trigger(writer, available_now, interval)
 
 
 def read_stream_standings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The standings of the latest snapshot written by the stream."""
-    log = spark.read.schema(f"{STANDINGS_SCHEMA}, {LOG_COLUMNS}").parquet(table_dir)
-    latest = log.agg(F.max(F.struct(BATCH, ATTEMPT)).alias("last")).first().last
-    if latest is None:
-        return log.select(*DRIVER_STANDINGS_COLUMNS)
-    snapshot = (F.col(BATCH) == latest[BATCH]) & (F.col(ATTEMPT) == latest[ATTEMPT])
-    return log.where(snapshot).select(*DRIVER_STANDINGS_COLUMNS)
+    """The standings as the stream last published them."""
+    return VersionedDataset(spark, table_dir).read()

@@ -125,6 +125,9 @@ def test_publish_reports_stores_three_tables(spark, golden, tmp_path):
         "race_results": 9, "driver_standings": 7, "constructor_standings": 4}
     again = reports.publish_reports(spark, golden, str(tmp_path), RUN_TIME).collect()
     assert sorted(again) == sorted(counts)
+    for _ in range(2):
+        kept = reports.publish_reports(spark, golden, str(tmp_path / "versions"), RUN_TIME, versioned=True)
+        assert sorted(kept.collect()) == sorted(counts)
 
 
 def test_command_line_report(spark, small_dir, tmp_path):

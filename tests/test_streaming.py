@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from chequered.sources.schemas import LAP_TIMES, RESULTS
 from chequered.streaming import lap_times as lap_streams
 from chequered.streaming import results as result_streams
@@ -82,3 +84,47 @@ def test_lap_time_ingest_takes_each_file_once(spark, tmp_path):
                   for r in lap_streams.read_ingested_lap_times(spark, out).collect())
     assert rows == [(1, "1:30.000", 90000, "live"), (1, "1:30.000", 90000, "live"),
                     (2, "\\N", None, "live")]
+
+
+def _provisional(spark, numbers, points):
+    rows = [(n, 1, n, 1, None, "R", float(points), 1, None) for n in numbers]
+    return spark.createDataFrame(rows, result_streams.UPSERT_SCHEMA)
+
+
+def test_a_log_of_many_batches_stays_short_and_keeps_its_rows(spark, tmp_path):
+    log = result_streams.results_log(spark, str(tmp_path))
+    write, expected = log.writer(), {}
+    assert log.read().count() == 0
+    for batch in range(21):
+        # Made-up results: each batch corrects one of the batch before and adds one.
+        write(_provisional(spark, [batch, batch + 1], batch), batch)
+        expected |= {batch: float(batch), batch + 1: float(batch)}
+        if batch in (2, 15, 20):
+            assert {r.result_id: r.points for r in log.read().collect()} == expected
+            assert len(log.folders()) == {2: 3, 15: 1, 20: 3}[batch]
+    write(_provisional(spark, [20, 21], 20), 20)
+    assert {r.result_id: r.points for r in log.read().collect()} == expected
+
+
+def test_joining_that_is_cut_short_loses_nothing(spark, tmp_path, monkeypatch):
+    log = result_streams.results_log(spark, str(tmp_path))
+    for batch in range(3):
+        log.append(_provisional(spark, [batch, 9], batch), batch)
+    store, reader = log._list, log.read()
+
+    def stopped(lines, number):
+        if number:
+            raise InterruptedError
+        store(lines, number)
+
+    with monkeypatch.context() as patched:
+        # A stop after the joined rows are written and before they count.
+        patched.setattr(log, "_list", stopped)
+        with pytest.raises(InterruptedError):
+            log.append(_provisional(spark, [3, 9], 3), 3)
+    expected = {0: 0.0, 1: 1.0, 2: 2.0, 3: 3.0, 9: 3.0}
+    assert len(log.folders()) == 4 and {r.result_id: r.points for r in log.read().collect()} == expected
+    log.append(_provisional(spark, [4, 9], 4), 4)
+    assert len(log.folders()) == 2
+    assert {r.result_id: r.points for r in log.read().collect()} == expected | {4: 4.0, 9: 4.0}
+    assert {r.result_id: r.points for r in reader.collect()} == {0: 0.0, 1: 1.0, 2: 2.0, 9: 2.0}
