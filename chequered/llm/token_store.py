@@ -15,7 +15,9 @@ they are read without the planes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,14 +30,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chequered.llm.arrays import text_slices
+from chequered.llm.arrays import span_hashes, text_slices, utf8, words
 from chequered.session import new_work_dir
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 _PLANES = 4
-# Words whose ids a task remembers before it starts anew.
-_KNOWN_WORDS = 400_000
+# Words whose ids a task remembers before it starts anew, and pieces of words that it keeps even then.
+_KNOWN_WORDS = 3_000_000
+_KNOWN_PIECES = 1 << 18
+# Letters that have one lower-case form, and punctuation behind them.
+_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)").fullmatch
+# Byte-level tokenizers write a byte as the character of its number, or from 256 on if that one is invisible.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -59,55 +67,74 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word with a tokenizer, each new word once.
 
-    It suits tokenizers that drop white space and never join words across it.
+    It suits byte-level tokenizers that ignore case, drop white space and split letters
+    from other characters.  Text that looks like a special token is ordinary text.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(definition)
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        tokenize = tokenizer.model.tokenize
+
+        # Ids are kept as bytes, which cost less memory than numbers.
+        @lru_cache(maxsize=_KNOWN_PIECES)
+        def piece_ids(text: str, single: bool) -> bytes:
+            if not single:
+                pieces = [piece for piece, _ in split(normalize(text))]
+            elif text.isascii():
+                pieces = [text]
+            else:
+                pieces = [text.encode().decode("latin-1").translate(_BYTE_SIGNS)]
+            return array("I", [token.id for piece in pieces for token in tokenize(piece)]).tobytes()
+
+        self._piece_ids = piece_ids
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers = _Numbers()
+        # Words are told apart by 64-bit hashes, in ascending order with the number of each.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with ``end_id`` after it, and how many each text has."""
-        if len(self._numbers) > _KNOWN_WORDS:
+        if len(self._hashes) > _KNOWN_WORDS:
             self._forget()
-        known = len(self._numbers)
-        order = [np.fromiter(map(self._numbers.__getitem__, text.split()), np.int64) for text in texts]
-        self._learn(list(self._numbers)[known:])
-        sizes = np.array([len(words) for words in order], np.int64)
-        words = np.concatenate(order)
-        lengths = np.diff(self._begins)[words]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        counts = np.diff(ends[np.concatenate([[0], np.cumsum(sizes)])])
-        at = np.repeat(self._begins[words] - ends[:-1], lengths) + np.arange(ends[-1])
+        data, offsets = utf8(texts)
+        starts, ends, first = words(data, offsets)
+        hashes, example, order = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, 0)[at] != hashes
+        new[at == len(self._hashes)] = True
+        line, spans = data.tobytes(), example[new]
+        numbers = np.arange(new.sum()) + len(self._hashes)
+        self._learn([line[start:end] for start, end in zip(starts[spans].tolist(), ends[spans].tolist())])
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._numbers = np.insert(self._numbers, at[new], numbers)
+
+        found = self._numbers[np.searchsorted(self._hashes, hashes)][order]
+        lengths = np.diff(self._begins)[found]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        counts = np.diff(before[first])
+        at = np.repeat(self._begins[found] - before[:-1], lengths) + np.arange(before[-1])
         return np.insert(self._ids[at], np.cumsum(counts), end_id), counts + 1
 
-    def _learn(self, words: list[bytes], together: int = 100) -> None:
-        """Encode new words, many in one text, and tell them apart by where their ids begin."""
-        words = [word.decode() for word in words]
-        groups = [words[at:at + together] for at in range(0, len(words), together)]
-        found, counts = [self._ids], []
-        for group, coded in zip(groups, self._tokenizer.encode_batch(
-                [" ".join(group) for group in groups], add_special_tokens=False)):
-            starts = np.cumsum([0] + [len(word) + 1 for word in group])
-            place = np.array([begin for begin, _ in coded.offsets], np.int64)
-            counts.append(np.diff(np.searchsorted(place, starts)))
-            found.append(np.array(coded.ids, np.uint32))
-        self._ids = np.concatenate(found)
-        ends = np.cumsum(np.concatenate(counts)) if counts else np.zeros(0, np.int64)
-        self._begins = np.concatenate([self._begins, self._begins[-1] + ends])
-
-
-class _Numbers(dict):
-    """Numbers new keys from 0 as they are looked up."""
-
-    def __missing__(self, key: bytes) -> int:
-        number = self[key] = len(self)
-        return number
+    def _learn(self, spelled: list[bytes]) -> None:
+        """Add the ids of new words.
+
+        Most are letters with some punctuation behind them, which other words have too.
+        """
+        found = []
+        for word in spelled:
+            text = word.decode()
+            if plain := _PLAIN_WORD(text.lower()):
+                letters, rest = plain.groups()
+                ids = self._piece_ids(letters, True)
+                found.append(ids + self._piece_ids(rest, True) if rest else ids)
+            else:
+                found.append(self._piece_ids(text, False))
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(found), np.uint32)])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        self._begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(sizes)])
 
 
 @lru_cache(maxsize=1)
@@ -129,8 +156,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
         encoder = _encoder(definition.value)
         for piece in text_slices(batches, limit=1 << 20):
-            texts = piece.column("text").cast(pa.binary()).to_pylist()
-            held.append((*encoder.encode([text or b"" for text in texts], end_id), piece.column("doc_id")))
+            held.append((*encoder.encode(piece.column("text"), end_id), piece.column("doc_id")))
             if sum(len(ids) for ids, _, _ in held) >= CHUNK_IDS:
                 yield _chunk(part, chunk, start, held)
                 chunk, start, held = chunk + 1, start + sum(len(ids) for ids, _, _ in held), []
