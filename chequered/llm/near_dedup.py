@@ -26,10 +26,11 @@ texts; they settle the order of shingles and thereby the cost, not the result.
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.llm.arrays import (SLICE_BYTES, list_column, list_values, mix, slices, span_hashes, text_slices,
@@ -45,6 +46,8 @@ MOST_WEIGHT = 1.1
 # Shingles are counted in about this many texts, and at most so many are told apart by frequency.
 COUNTED_TEXTS = 50_000
 MOST_COUNTED = 1 << 19
+# Sizes in one bin differ by this factor at most.
+SIZE_STEP = 1.02
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -107,7 +110,7 @@ def band_keys(column: pa.Array, width: int = WIDTH, bands: int = BANDS, rows: in
 
 
 def _with_bands(batches):
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=SLICE_BYTES // 2):
         keys = band_keys(part.column("text"))
         offsets = np.arange(len(keys) + 1) * keys.shape[1]
         yield pa.RecordBatch.from_arrays(
@@ -116,7 +119,7 @@ def _with_bands(batches):
 
 
 def _with_sets(batches):
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=SLICE_BYTES // 2):
         hashes, text = _shingles(part.column("text"), WIDTH)
         hashes, text, _ = _counted(hashes & _LOW, text)
         yield pa.RecordBatch.from_arrays(
@@ -131,7 +134,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
     Returns a row per row: ``doc_id``, ``class_id`` (the least doc_id of the
-    class), ``class_size`` (rows) and ``kept`` (true for doc_id = class_id).
+    class), ``class_size`` (rows), ``kept`` (true for doc_id = class_id) and
+    ``text_md5``, which tells rows apart that share a doc_id.
     NULL counts as an empty text; all texts without words form one class.  A
     text of fewer than five words is a single shingle.  Rows that repeat a
     doc_id share its fate where their texts agree.  An empty table gives none.
@@ -148,11 +152,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = _classes(spark, texts, sketches, root)
 
     members = (sketches.select("doc_id", "digest").join(labels, "digest", "left")
-               .select("doc_id", F.coalesce("component_id", "digest").alias("class")))
+               .select("doc_id", "digest", F.coalesce("component_id", "digest").alias("class")))
     classes = members.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return members.join(classes, "class").select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_md5"))
 
 
 def _classes(spark: SparkSession, texts: DataFrame, sketches: DataFrame, root: str) -> DataFrame:
@@ -277,17 +282,30 @@ def _remaining_pairs(rare: DataFrame) -> DataFrame:
     """Pairs of different classes that share a rare shingle and may still be similar.
 
     Behind the first common shingle both must have as many left as similar texts
-    of their sizes share.  Texts of a shingle's leading class are compared with
-    those of others only, so a large class costs no more than its size.
+    of their sizes share.  That bounds the size of a text's partners: the fewer it
+    has left, the smaller they must be.  So a text only meets those in bins of
+    the right sizes, and pages of one template, which share shingles far back in
+    their order, don't meet at all unless they are similar.  Texts of a shingle's
+    leading class are compared with those of others only, so a large class costs
+    no more than its size.
     """
     leading = rare.groupBy("shingle").agg(
         F.max(F.struct("central", "label"))["label"].alias("leading"),
         F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     common = rare.withColumn("left", F.col("size") - F.col("place")).join(leading.select("shingle", "leading"), "shingle")
-    a, b = common.where("label <> leading").alias("a"), common.alias("b")
+
+    def size_bin(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    most = (1 + SIMILARITY) / SIMILARITY * F.col("left") - F.col("size") + 1e-6
+    least = SIMILARITY * F.col("size") - 1e-6
+    a = (common.where((F.col("label") != F.col("leading")) & (most >= least))
+         .withColumn("bin", F.explode(F.sequence(size_bin(least), size_bin(most)))).alias("a"))
+    b = common.withColumn("bin", size_bin(F.col("size"))).alias("b")
     enough = ((1 + SIMILARITY) * F.least("a.left", "b.left") + 1e-6
               >= SIMILARITY * (F.col("a.size") + F.col("b.size")))
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & enough)
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.bin") == F.col("b.bin"))
+    return (a.join(b, met & (F.col("a.label") != F.col("b.label")) & enough)
             .select(F.greatest("a.digest", "b.digest").alias("center"), F.least("a.digest", "b.digest").alias("digest"))
             .distinct())
 
