@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup
@@ -22,10 +22,8 @@ LEAST_COVERAGE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that resemble no language learned from ``lang``."""
-    model = language_id.learn(docs)
-    found = docs.withColumn("__found", language_id.language("text", model, spark))
-    known = (F.col("__found.lang_pred") != language_id.UNKNOWN) & (F.col("__found.coverage") >= LEAST_COVERAGE)
-    return found.where(known).select(*docs.columns)
+    found = language_id.language("text", language_id.learn(docs), spark)
+    return docs.where((found["lang_pred"] != language_id.UNKNOWN) & (found["coverage"] >= LEAST_COVERAGE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +31,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest-index"), buckets, id_type)
-    return _without_dropped(docs, exact_dedup.deduplicate(docs, index)).dropDuplicates(["doc_id", "text"])
+    marked = exact_dedup.deduplicate(docs, index)
+    kept = _without_dropped(docs, marked, "text_sha256", F.lower(F.hex(exact_dedup.text_digest("text"))))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every class of near-duplicates."""
-    return _without_dropped(docs, near_dedup.near_duplicates(docs))
+    return _without_dropped(docs, near_dedup.near_duplicates(docs), "text_md5", F.md5(F.coalesce("text", F.lit(""))))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without_dropped(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    return docs.join(marked.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
+def _without_dropped(docs: DataFrame, marked: DataFrame, digest: str, digest_of_text: Column) -> DataFrame:
+    """Documents without those that ``marked`` drops, each row by its own id and text."""
+    dropped = marked.where(~F.col("kept")).select(F.col("doc_id").alias("__id"), F.col(digest).alias("__digest"))
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (digest_of_text == F.col("__digest"))
+    return docs.join(dropped, same, "left_anti")
