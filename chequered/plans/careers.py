@@ -23,6 +23,18 @@ def driver_team_history(feeds: Feeds) -> DataFrame:
     race date (undated last), race id and result id.  Returning to an earlier
     team starts a new spell; missed races and seasons don't end one.
 
+    """
+    return _spells(feeds).select(
+        F.col("driverId").alias("driver_id"), F.col("run").alias("spell"),
+        F.col("constructorId").alias("constructor_id"),
+        F.col("first.raceId").alias("first_race_id"), F.col("last.raceId").alias("last_race_id"),
+        F.col("first.season").alias("first_season"), F.col("last.season").alias("last_season"),
+        "results")
+
+
+def _spells(feeds: Feeds) -> DataFrame:
+    """Spells with their first and last result and the dates of their races.
+
     Runs are found in two steps, within each day and then over a driver's days,
     so that no window holds every result of a driver who enters every race.
     """
@@ -31,21 +43,17 @@ def driver_team_history(feeds: Feeds) -> DataFrame:
                .join(races, "raceId", "inner"))
     at = F.struct("season", F.col("date").isNull().alias("undated"), "date", "raceId", "resultId")
     rows = results.select("driverId", "constructorId", at.alias("first"), at.alias("last"),
-                          F.lit(1).alias("results"))
+                          F.lit(1).alias("results"), F.col("date").alias("first_date"),
+                          F.col("date").alias("last_date"))
     day = ["driverId", "first.season", "first.date"]
     daily = _merge_runs(rows, day)
-    return _merge_runs(daily, ["driverId"]).select(
-        F.col("driverId").alias("driver_id"), F.col("run").alias("spell"),
-        F.col("constructorId").alias("constructor_id"),
-        F.col("first.raceId").alias("first_race_id"), F.col("last.raceId").alias("last_race_id"),
-        F.col("first.season").alias("first_season"), F.col("last.season").alias("last_season"),
-        "results")
+    return _merge_runs(daily, ["driverId"])
 
 
 def _merge_runs(runs: DataFrame, within: list[str]) -> DataFrame:
     """Join neighbouring runs of one team inside each ``within`` group and number them."""
     keyed = runs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(within)],
-                        "driverId", "constructorId", "first", "last", "results")
+                        "driverId", "constructorId", "first", "last", "results", "first_date", "last_date")
     keys = [f"k{i}" for i in range(len(within))]
     ordered = Window.partitionBy(*keys).orderBy("first")
     same_team = (F.lag("first").over(ordered).isNotNull()
@@ -54,7 +62,33 @@ def _merge_runs(runs: DataFrame, within: list[str]) -> DataFrame:
                 .withColumn("run", F.sum("starts").over(ordered).cast("int")))
     return numbered.groupBy(*keys, "driverId", "constructorId", "run").agg(
         F.min("first").alias("first"), F.max("last").alias("last"),
-        F.sum("results").alias("results"))
+        F.sum("results").alias("results"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
+
+
+def team_colleagues(feeds: Feeds) -> DataFrame:
+    """How many other drivers were with the same team during each spell, by its first and last date.
+
+    Spells meet in the years they share, so those of a team that lie apart in time
+    are never compared.  Spells without a dated race are left out.
+    """
+    spells = _spells(feeds).where("first_date IS NOT NULL").select(
+        F.col("driverId").alias("driver_id"), F.col("run").alias("spell"),
+        F.col("constructorId").alias("constructor_id"), "first_date", "last_date")
+    yearly = spells.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))))
+    own, other = yearly.alias("own"), yearly.alias("other")
+    together = ((F.col("own.constructor_id") == F.col("other.constructor_id")) & (F.col("own.year") == F.col("other.year"))
+                & (F.col("own.driver_id") != F.col("other.driver_id"))
+                & (F.col("own.first_date") <= F.col("other.last_date"))
+                & (F.col("other.first_date") <= F.col("own.last_date")))
+    met = (own.join(other, together).groupBy("own.driver_id", "own.spell")
+           .agg(F.count_distinct("other.driver_id").alias("colleagues")))
+    return spells.join(met, ["driver_id", "spell"], "left").select(
+        *spells.columns, F.coalesce("colleagues", F.lit(0)).alias("colleagues"))
+
+
+def team_colleagues_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return team_colleagues(Feeds(spark, feed_dir))
 
 
 # Driver and car effects --------------------------------------------------------

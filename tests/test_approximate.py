@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from chequered.plans import laps, seasons
+from chequered.plans import laps, seasons, summaries
 from chequered.plans.tables import Feeds
 
 
@@ -114,3 +114,18 @@ def test_driver_consistency_quartiles(spark, request, tables):
             slack = max(0.01 * n, 1)
             assert first < last and first - slack <= fraction * n <= last + slack, key
         assert abs(row.spread - (row.pace_q3 - row.pace_q1)) < 1e-12
+
+
+def test_ranges_of_seasons_come_from_summaries_within_their_error(spark, odd_dir):
+    laps = duckdb.sql(f"""SELECT year, driverId, milliseconds FROM '{odd_dir}/lap_times.parquet'
+                          JOIN '{odd_dir}/races.parquet' USING (raceId) WHERE milliseconds IS NOT NULL""").fetchall()
+    got = summaries.season_ranges_job(spark, odd_dir).collect()
+    years = {year for year, _, _ in laps}
+    assert {(r.first_season, r.last_season) for r in got} == {(a, b) for a in years for b in years if a <= b}
+    for row in got[::7]:
+        inside = [lap for lap in laps if row.first_season <= lap[0] <= row.last_season]
+        times, drivers = sorted(ms for _, _, ms in inside), len({driver for _, driver, _ in inside})
+        assert row.laps == len(times) and abs(row.drivers - drivers) <= max(1, 0.05 * drivers)
+        for value, rank in ((row.median_ms, 0.5), (row.p90_ms, 0.9)):
+            error = max(1, 0.01 * len(times))
+            assert bisect.bisect_left(times, value) - error <= rank * len(times) <= bisect.bisect_right(times, value) + error
