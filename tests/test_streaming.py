@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from chequered.sources.schemas import LAP_TIMES, RESULTS
+from chequered.sources.schemas import LAP_TIMES, PIT_STOPS, RESULTS
 from chequered.streaming import lap_times as lap_streams
+from chequered.streaming import pit_stops as pit_streams
 from chequered.streaming import results as result_streams
 
 
@@ -128,3 +129,20 @@ def test_joining_that_is_cut_short_loses_nothing(spark, tmp_path, monkeypatch):
     assert len(log.folders()) == 2
     assert {r.result_id: r.points for r in log.read().collect()} == expected | {4: 4.0, 9: 4.0}
     assert {r.result_id: r.points for r in reader.collect()} == {0: 0.0, 1: 1.0, 2: 2.0, 9: 2.0}
+
+
+def test_pit_stops_meet_their_laps_whichever_comes_first(spark, tmp_path):
+    stops, laps, table, checkpoint = (str(tmp_path / d) for d in ("stops", "laps", "table", "ckpt"))
+    os.makedirs(stops), os.makedirs(laps)
+    # Invented rows: car 1 stops before its lap is known, car 2's lap is there first, car 3's never comes.
+    _arrive(spark, [(1, 1, "1", 5, "14:00:00", "22.0", 22000), (1, 3, "1", 6, "14:01:00", "21.0", 21000)],
+            PIT_STOPS, stops, "a")
+    _arrive(spark, [(1, 2, 7, 3, "1:52.000", 112000)], LAP_TIMES, laps, "a")
+    pit_streams.start_live_pit_stops(spark, stops, laps, table, checkpoint).awaitTermination()
+    assert pit_streams.read_live_pit_stops(spark, table).count() == 0
+    _arrive(spark, [(1, 2, "1", 7, "14:02:00", "\\N", None)] * 2, PIT_STOPS, stops, "b")
+    _arrive(spark, [(1, 1, 5, 2, "1:50.000", 110000)] * 2, LAP_TIMES, laps, "b")
+    for _ in range(2):
+        pit_streams.start_live_pit_stops(spark, stops, laps, table, checkpoint).awaitTermination()
+        assert sorted(map(tuple, pit_streams.read_live_pit_stops(spark, table).collect())) == [
+            (1, 1, "1", 5, 2, 110000, 22000, 88000), (1, 2, "1", 7, 3, 112000, None, None)]
