@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from chequered.plans.datasets import SPECS, conform, read_landed, read_processed
+from chequered.sources.readers import read_parquet
+from chequered.sources.schemas import RAW_SCHEMAS
 
 
 class RacingTables:
@@ -76,7 +78,8 @@ class Feeds:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_landed(self._spark, SPECS[name], self._root)
+            self._frames[name] = read_parquet(
+                self._spark, f"{self._root.rstrip('/')}/{name}.parquet", RAW_SCHEMAS[name])
         return self._frames[name]
 
     circuits = property(lambda self: self["circuits"])
@@ -87,3 +90,5 @@ class Feeds:
     pit_stops = property(lambda self: self["pit_stops"])
     lap_times = property(lambda self: self["lap_times"])
     qualifying = property(lambda self: self["qualifying"])
+    statuses = property(lambda self: self["statuses"])
+    sprint_results = property(lambda self: self["sprint_results"])

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight raw racing feeds.
+"""Declared schemas of the raw racing feeds.
 
 Feeds are always read with these schemas, never inferred: inference costs a
 full extra pass over the input and silently changes types when a file holds
@@ -55,6 +55,13 @@ QUALIFYING = (
     "number INT, position INT, q1 STRING, q2 STRING, q3 STRING"
 )
 
+STATUSES = "statusId BIGINT, status STRING"
+
+SPRINT_RESULTS = (
+    "sprintResultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, "
+    "grid INT, position INT, positionOrder INT, points FLOAT, laps INT, milliseconds INT"
+)
+
 RAW_SCHEMAS = {
     "circuits": CIRCUITS,
     "races": RACES,
@@ -64,6 +71,8 @@ RAW_SCHEMAS = {
     "pit_stops": PIT_STOPS,
     "lap_times": LAP_TIMES,
     "qualifying": QUALIFYING,
+    "statuses": STATUSES,
+    "sprint_results": SPRINT_RESULTS,
 }
 
 

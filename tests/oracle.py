@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 FEEDS = ("circuits", "races", "constructors", "drivers", "results", "pit_stops",
-         "lap_times", "qualifying")
+         "lap_times", "qualifying", "statuses", "sprint_results")
 SQL_DIR = Path(__file__).resolve().parent.parent / "chequered" / "plans" / "sql"
 
 
