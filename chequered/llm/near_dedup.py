@@ -274,8 +274,8 @@ def _frequent_shingles(sets: DataFrame, path: str) -> tuple[np.ndarray, np.ndarr
         if total > MOST_COUNTED:
             break
         least = n
-    found = counted.where(F.col("n") >= least).toPandas().sort_values("shingle")
-    return found["shingle"].to_numpy(np.int32), found["n"].to_numpy(np.int32)
+    found = counted.where(F.col("n") >= least).toArrow().sort_by("shingle")
+    return found["shingle"].to_numpy(), found["n"].to_numpy()
 
 
 def _remaining_pairs(rare: DataFrame) -> DataFrame:
