@@ -6,6 +6,10 @@ of documents that lie closest together, describes what is usual there.  A text
 whose transformed statistics lie too far from that, by Mahalanobis distance, is
 rejected.  The estimate is reached by concentration steps over all documents:
 measure distances, keep the closest, estimate again.
+
+Every language has such an estimate too, and each source's is drawn towards it
+as if ``PRIOR`` typical documents of the language had joined the source.  Large
+sources hardly notice; small ones are judged mostly by their language.
 """
 
 from __future__ import annotations
@@ -32,11 +36,13 @@ CLOSEST = 0.75
 CHI_SQUARED_AT_CLOSEST = 6.626
 FARTHEST = 22.1
 STEPS = 6
-# Groups of fewer documents are judged together.
-LEAST_GROUP = 200
+# Number of documents that the estimate of a language counts for in each of its sources.
+PRIOR = 50
 # Spread added to each transformed statistic, so that statistics which are zero
 # in nearly all texts of a group don't make every other value an outlier.
 LEAST_SPREAD = [0.5, 0.5, 0.15, 0.15, 0.15]
+# Places of a covariance matrix that its symmetry leaves.
+TRIANGLE = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -115,23 +121,79 @@ def _distance() -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and inverse covariance of ``x`` for every group."""
+    """Number, mean and covariance of ``x`` for every group; the covariance as its upper triangle."""
+    return rows.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(F.col("x")[k]) for k in range(len(STATISTICS))]).alias("center"),
+        F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in TRIANGLE]).alias("spread"))
+
+
+def _inverse(spread: str) -> Column:
+    """The inverse of each covariance, after ``LEAST_SPREAD`` is added to it."""
     size = len(STATISTICS)
-    products = [(i, j) for i in range(size) for j in range(i, size)]
-    sums = rows.groupBy("group").agg(
-        F.array(*[F.avg(F.col("x")[k]) for k in range(size)]).alias("center"),
-        F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in products]).alias("products"))
 
     def invert(column: pa.Array) -> pa.Array:
-        values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(products))
-        spread = np.zeros((len(values), size, size))
-        for k, (i, j) in enumerate(products):
-            spread[:, i, j] = spread[:, j, i] = values[:, k]
-        inverse = np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD)))
+        values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(TRIANGLE))
+        full = np.zeros((len(values), size, size))
+        for k, (i, j) in enumerate(TRIANGLE):
+            full[:, i, j] = full[:, j, i] = values[:, k]
+        inverse = np.linalg.inv(full + np.diag(np.square(LEAST_SPREAD)))
         return pa.array(list(inverse.reshape(len(values), -1)), pa.list_(pa.float64()))
 
     invert.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return sums.select("group", "center", F.arrow_udf(invert, "array<double>")("products").alias("inverse"))
+    return F.arrow_udf(invert, "array<double>")(spread)
+
+
+def _concentrated(rows: DataFrame, root: str) -> DataFrame:
+    """The minimum covariance determinant estimate of every group of ``group`` and ``x``.
+
+    Estimates and cuts are stored and read again, so that Spark knows their size
+    and joins them without moving the documents wherever they are few.
+    """
+    spark = rows.sparkSession
+    _estimate(rows).write.parquet(f"{root}/estimates/0")
+    for step in range(STEPS):
+        known = spark.read.parquet(f"{root}/estimates/{step}").select("group", "center", _inverse("spread").alias("inverse"))
+        measured = rows.join(known, "group").select("group", "x", _distance().alias("distance"))
+        _cuts(measured, "distance").write.parquet(f"{root}/cuts/{step}")
+        closest = measured.join(spark.read.parquet(f"{root}/cuts/{step}"), "group").where("distance <= cut")
+        _estimate(closest).write.parquet(f"{root}/estimates/{step + 1}")
+    return spark.read.parquet(f"{root}/estimates/{STEPS}")
+
+
+def _cuts(rows: DataFrame, distance: str) -> DataFrame:
+    return rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"),
+                                     F.percentile_approx(distance, CLOSEST, 1000).alias("cut"))
+
+
+def _of_source_and_language(found: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows of ``found`` for each source and its language, as structs ``s`` and ``l``."""
+    both = found.select("group", F.struct(*[c for c in found.columns if c != "group"]).alias("found"))
+    return (sources.join(both.select(F.col("group").alias("source_key"), F.col("found").alias("s")), "source_key")
+            .join(both.select(F.col("group").alias("language_key"), F.col("found").alias("l")), "language_key"))
+
+
+def _drawn_to_language(estimates: DataFrame, sources: DataFrame) -> DataFrame:
+    """Mean and inverse covariance of each source joined by ``PRIOR`` documents of its language."""
+    own = F.col("s.n") / (F.col("s.n") + PRIOR)
+    apart = [F.col("s.center")[k] - F.col("l.center")[k] for k in range(len(STATISTICS))]
+    return _of_source_and_language(estimates, sources).select(
+        "source_key",
+        F.array(*[F.col("l.center")[k] + own * apart[k] for k in range(len(apart))]).alias("center"),
+        F.array(*[own * F.col("s.spread")[k] + (1 - own) * F.col("l.spread")[k] + own * (1 - own) * apart[i] * apart[j]
+                  for k, (i, j) in enumerate(TRIANGLE)]).alias("spread")
+    ).select("source_key", "center", _inverse("spread").alias("inverse"))
+
+
+def _scales(cuts: DataFrame, sources: DataFrame) -> DataFrame:
+    """What distances are divided by, so that the usual share of a source lies within the usual distance."""
+    own = F.col("s.rows") / (F.col("s.rows") + PRIOR)
+
+    def excess(cut: str) -> Column:
+        return F.log(F.greatest(F.col(cut) / CHI_SQUARED_AT_CLOSEST, F.lit(1.0)))
+
+    return _of_source_and_language(cuts, sources).select(
+        "source_key", F.exp(own * excess("s.cut") + (1 - own) * excess("l.cut")).alias("scale"))
 
 
 def robust_outliers(documents: DataFrame) -> DataFrame:
@@ -141,7 +203,8 @@ def robust_outliers(documents: DataFrame) -> DataFrame:
     language or source of its own.  Returns a row per row: ``doc_id``, the five
     statistics, ``base_failed`` (too few words, or too many of them in repeated
     passages), ``distance`` (NULL for those) and ``kept``.  Documents that fail
-    the fixed rules don't enter the estimates.
+    the fixed rules don't enter the estimates.  A language with a single document
+    has nothing to compare it with and keeps it.  An empty table gives none.
     """
     spark = documents.sparkSession
     root = new_work_dir(spark, "outliers")
@@ -152,29 +215,22 @@ def robust_outliers(documents: DataFrame) -> DataFrame:
      .write.parquet(f"{root}/statistics"))
     rows = spark.read.parquet(f"{root}/statistics")
 
-    own = F.to_json(F.array("lang", "source"))
-    usual = rows.where(~F.col("base_failed")).withColumn("own", own)
-    large = usual.groupBy("own").count().where(F.col("count") >= LEAST_GROUP).select("own", F.lit(True).alias("large"))
-    usual = usual.join(large, "own", "left").select(
-        "doc_id", F.when(F.col("large"), F.col("own")).otherwise("others").alias("group"),
-        _transformed().alias("x"), *STATISTICS)
-    usual.write.parquet(f"{root}/usual")
+    (rows.where(~F.col("base_failed"))
+     .select("doc_id", *STATISTICS, _transformed().alias("x"), F.to_json(F.array("lang")).alias("language_key"),
+             F.to_json(F.array("lang", "source")).alias("source_key"))
+     .write.parquet(f"{root}/usual"))
     usual = spark.read.parquet(f"{root}/usual")
-
-    _estimate(usual).write.parquet(f"{root}/estimates/0")
-    for step in range(STEPS):
-        measured = usual.join(spark.read.parquet(f"{root}/estimates/{step}"), "group").select(
-            "group", "x", _distance().alias("distance"))
-        cuts = measured.groupBy("group").agg(F.percentile_approx("distance", CLOSEST, 1000).alias("cut"))
-        closest = measured.join(cuts, "group").where("distance <= cut")
-        _estimate(closest).join(cuts, "group").write.parquet(f"{root}/estimates/{step + 1}")
-
-    final = usual.join(spark.read.parquet(f"{root}/estimates/{STEPS}").drop("cut"), "group").withColumn(
-        "raw", _distance())
-    scale = final.groupBy("group").agg(F.percentile_approx("raw", CLOSEST, 1000).alias("cut"))
-    judged = final.join(scale, "group").select(
-        "doc_id", *STATISTICS, F.lit(False).alias("base_failed"),
-        (F.col("raw") * CHI_SQUARED_AT_CLOSEST / F.greatest("cut", F.lit(CHI_SQUARED_AT_CLOSEST))).alias("distance"))
+    usual.select("language_key", "source_key").distinct().write.parquet(f"{root}/sources")
+    sources = spark.read.parquet(f"{root}/sources")
+    group = F.explode(F.array("language_key", "source_key")).alias("group")
+
+    estimates = _concentrated(usual.select(group, "x"), root)
+    _drawn_to_language(estimates, sources).write.parquet(f"{root}/final")
+    measured = usual.join(spark.read.parquet(f"{root}/final"), "source_key").withColumn("raw", _distance())
+    _cuts(measured.select(group, "raw"), "raw").write.parquet(f"{root}/final_cuts")
+    _scales(spark.read.parquet(f"{root}/final_cuts"), sources).write.parquet(f"{root}/scales")
+    judged = measured.join(spark.read.parquet(f"{root}/scales"), "source_key").select(
+        "doc_id", *STATISTICS, F.lit(False).alias("base_failed"), (F.col("raw") / F.col("scale")).alias("distance"))
     rejected = rows.where("base_failed").select("doc_id", *STATISTICS, "base_failed",
                                                 F.lit(None).cast("double").alias("distance"))
     return judged.unionByName(rejected).withColumn(
