@@ -153,7 +153,8 @@ def _concentrated(rows: DataFrame, root: str) -> DataFrame:
     spark = rows.sparkSession
     _estimate(rows).write.parquet(f"{root}/estimates/0")
     for step in range(STEPS):
-        known = spark.read.parquet(f"{root}/estimates/{step}").select("group", "center", _inverse("spread").alias("inverse"))
+        known = spark.read.parquet(f"{root}/estimates/{step}").select(
+            "group", "center", _inverse("spread").alias("inverse"))
         measured = rows.join(known, "group").select("group", "x", _distance().alias("distance"))
         _cuts(measured, "distance").write.parquet(f"{root}/cuts/{step}")
         closest = measured.join(spark.read.parquet(f"{root}/cuts/{step}"), "group").where("distance <= cut")

@@ -13,7 +13,8 @@ from chequered.llm import outliers
 
 def _values(row) -> list[float]:
     n = row.n_words
-    return [math.log1p(n), row.word_chars / n, *[math.sqrt(x / n) for x in (row.n_symbols, row.n_dup_lines, row.n_repeat_words)]]
+    counts = (row.n_symbols, row.n_dup_lines, row.n_repeat_words)
+    return [math.log1p(n), row.word_chars / n, *[math.sqrt(x / n) for x in counts]]
 
 
 def _distances(x, center, spread):
@@ -62,7 +63,8 @@ def planted():
     for (lang, source), number in sizes.items():
         length = 4 if lang == "aa" else 9
         for _ in range(number):
-            words = ["".join(rng.choices("abcdefgh", k=rng.randint(length - 2, length + 2))) for _ in range(rng.randint(40, 400))]
+            words = ["".join(rng.choices("abcdefgh", k=rng.randint(length - 2, length + 2)))
+                     for _ in range(rng.randint(40, 400))]
             rows.append((len(rows), " ".join(words), lang, source, False))
     for lang, source in [("aa", "big"), ("aa", "small"), ("bb", "big"), ("bb", "small"), ("aa", "alone")]:
         rows.append((len(rows), " ".join("#$%&" * 3 + str(k) for k in range(60)), lang, source, True))
@@ -71,7 +73,8 @@ def planted():
 
 
 def test_distances_match_the_plain_version(spark, planted):
-    documents = spark.createDataFrame(planted, "doc_id BIGINT, text STRING, lang STRING, source STRING, planted BOOLEAN")
+    documents = spark.createDataFrame(planted,
+                                      "doc_id BIGINT, text STRING, lang STRING, source STRING, planted BOOLEAN")
     got = sorted(outliers.robust_outliers(documents).collect(), key=lambda row: row.doc_id)
     assert [row.doc_id for row in got] == [row[0] for row in planted]
     assert not any(row.base_failed for row in got)
