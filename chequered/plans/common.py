@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chequered.operators.relational import dedupe
+from chequered.operators.relational import clustered, dedupe
 from chequered.plans.tables import Feeds
 
 
@@ -23,8 +23,8 @@ def unique_results(feeds: Feeds) -> DataFrame:
 
 
 def unique_laps(feeds: Feeds) -> DataFrame:
-    """Lap times, one row per (race, driver, lap)."""
-    return dedupe(feeds.lap_times, ["raceId", "driverId", "lap"], cluster_by=["raceId"])
+    """Lap times, one row per (race, driver, lap), clustered by race."""
+    return dedupe(clustered(feeds.lap_times, "raceId"), ["raceId", "driverId", "lap"])
 
 
 def unique_pit_stops(feeds: Feeds) -> DataFrame:
@@ -32,6 +32,16 @@ def unique_pit_stops(feeds: Feeds) -> DataFrame:
     return dedupe(feeds.pit_stops, ["raceId", "driverId", "stop"], cluster_by=["raceId"])
 
 
+def stops_of_race(stops: DataFrame) -> DataFrame:
+    """Per race, its few pit stops as an array ``stops`` of driver and lap.
+
+    Laps joined to it by race alone stay clustered as they are, while a join by
+    race, driver and lap would shuffle them all again.
+    """
+    known = stops.where(F.col("driverId").isNotNull() & F.col("lap").isNotNull())
+    return known.groupBy("raceId").agg(F.collect_set(F.struct("driverId", "lap")).alias("stops"))
+
+
 def unique_qualifying(feeds: Feeds) -> DataFrame:
     """Qualifying entries, one row per ``qualifyId``."""
     return dedupe(feeds.qualifying, ["raceId", "qualifyId"], cluster_by=["raceId"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.extremes import rows_at_extreme
-from chequered.plans.common import unique_laps, unique_pit_stops
+from chequered.plans.common import stops_of_race, unique_laps, unique_pit_stops
 from chequered.plans.tables import Feeds
 
 
@@ -99,20 +99,21 @@ def overtakes_per_race(feeds: Feeds) -> DataFrame:
         "raceId", "driverId", "lap", "position", F.lag("lap").over(car).alias("lap_before"),
         F.lag("position").over(car).alias("before"))
     stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap")
-    slowed = (stops.select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-              .distinct().withColumn("stopped", F.lit(True)))
     counted = ((F.col("lap_before") == F.col("lap") - 1) & F.col("position").isNotNull()
                & F.col("before").isNotNull())
-    entry = F.struct("before", "position", F.coalesce("stopped", F.lit(False)).alias("stopped"))
-    fields = (steps.join(slowed, ["raceId", "driverId", "lap"], "left").groupBy("raceId", "lap")
-              .agg(F.collect_list(F.when(counted, entry)).alias("cars")))
+    fields = (steps.groupBy("raceId", "lap")
+              .agg(F.collect_list(F.when(counted, F.struct("driverId", "before", "position"))).alias("cars"))
+              .join(stops_of_race(stops), "raceId", "left"))
+    # Who stopped on this lap or the one before.
+    slowed = F.transform(F.filter("stops", lambda stop: stop["lap"].isin(F.col("lap"), F.col("lap") - 1)),
+                         lambda stop: stop["driverId"])
     passed = F.transform(
-        F.filter("cars", lambda car: ~car["stopped"]),
+        F.filter("cars", lambda car: ~F.coalesce(F.array_contains(F.col("slowed"), car["driverId"]), F.lit(False))),
         lambda car: F.size(F.filter("cars", lambda other: (other["before"] > car["before"])
                                     & (other["position"] < car["position"]))))
     races = feeds.races.select("raceId", F.col("circuitId").alias("circuit_id"))
     recorded = stops.select("raceId").distinct().withColumn("stops_recorded", F.lit(True))
-    per_race = (fields.groupBy("raceId").agg(
+    per_race = (fields.withColumn("slowed", slowed).groupBy("raceId").agg(
         F.sum(F.aggregate(passed, F.lit(0), lambda total, n: total + n)).alias("overtakes"))
         .join(races, "raceId", "left").join(recorded, "raceId", "left")
         .withColumn("stops_recorded", F.coalesce("stops_recorded", F.lit(False))))
