@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from chequered.operators.relational import clustered
 from chequered.plans.tables import Feeds
 
 
@@ -43,7 +44,7 @@ def laps_by_stint(feeds: Feeds) -> DataFrame:
     stops = feeds.pit_stops.select("raceId", "driverId", "lap",
                                    F.lit(None).cast("int").alias("milliseconds"),
                                    F.lit(False).alias("driven"))
-    events = (laps.unionByName(stops).repartition("raceId")
+    events = (clustered(laps.unionByName(stops), "raceId")
               .groupBy("raceId", "driverId", "lap")
               .agg(F.max("milliseconds").alias("ms"), F.max("driven").alias("driven"),
                    F.max(~F.col("driven")).alias("stopped")))

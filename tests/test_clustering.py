@@ -7,11 +7,12 @@ import re
 import pytest
 
 from chequered.operators import relational
-from chequered.plans import laps
+from chequered.plans import laps, stints
 from chequered.plans.tables import Feeds
 
 JOBS = {
     "overtakes_per_race": laps.overtakes_per_race,
+    "stint_pace_changes": stints.stint_pace_changes,
 }
 
 
