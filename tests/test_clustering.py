@@ -13,6 +13,7 @@ from chequered.plans.tables import Feeds
 JOBS = {
     "overtakes_per_race": laps.overtakes_per_race,
     "stint_pace_changes": stints.stint_pace_changes,
+    "race_stints": stints.race_stints,
 }
 
 
