@@ -14,6 +14,7 @@ JOBS = {
     "overtakes_per_race": laps.overtakes_per_race,
     "stint_pace_changes": stints.stint_pace_changes,
     "race_stints": stints.race_stints,
+    "gap_to_leader": laps.gap_to_leader,
 }
 
 
