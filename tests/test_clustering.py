@@ -15,6 +15,7 @@ JOBS = {
     "stint_pace_changes": stints.stint_pace_changes,
     "race_stints": stints.race_stints,
     "gap_to_leader": laps.gap_to_leader,
+    "circuit_overtaking_difficulty": laps.circuit_overtaking_difficulty,
 }
 
 
