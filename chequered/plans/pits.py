@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.relational import dedupe
-from chequered.plans.common import unique_laps, unique_pit_stops
+from chequered.plans.common import stops_of_race, unique_laps, unique_pit_stops
 from chequered.plans.tables import Feeds
 
 
@@ -49,7 +49,8 @@ def pit_stop_position_change(feeds: Feeds) -> DataFrame:
     lap L-1 with its position at the end of lap L+1 (the out-lap): positive
     ``places_change`` means places gained.  Positions are NULL where that
     lap has no positioned row.  The neighbouring laps are read with a window
-    over one car's laps, inside the race clustering of the lap times.
+    over one car's laps, inside the race clustering of the lap times; only the
+    laps of stops leave it.
     """
     laps = unique_laps(feeds).select("raceId", "driverId", "lap", "position")
     car = Window.partitionBy("raceId", "driverId").orderBy("lap")
@@ -60,6 +61,8 @@ def pit_stop_position_change(feeds: Feeds) -> DataFrame:
         F.when(F.lead("lap").over(car) == F.col("lap") + 1, F.lead("position").over(car))
         .alias("position_after"))
     stops = unique_pit_stops(feeds).select("raceId", "driverId", "stop", "lap", "milliseconds")
+    around = (around.join(stops_of_race(stops), "raceId")
+              .where(F.array_contains("stops", F.struct("driverId", "lap"))).drop("stops"))
     return stops.join(around, ["raceId", "driverId", "lap"], "left").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
         "milliseconds", "position_before", "position_after",

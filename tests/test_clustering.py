@@ -7,7 +7,7 @@ import re
 import pytest
 
 from chequered.operators import relational
-from chequered.plans import laps, stints
+from chequered.plans import laps, pits, stints
 from chequered.plans.tables import Feeds
 
 JOBS = {
@@ -16,6 +16,7 @@ JOBS = {
     "race_stints": stints.race_stints,
     "gap_to_leader": laps.gap_to_leader,
     "circuit_overtaking_difficulty": laps.circuit_overtaking_difficulty,
+    "pit_stop_position_change": pits.pit_stop_position_change,
 }
 
 
