@@ -17,6 +17,7 @@ JOBS = {
     "gap_to_leader": laps.gap_to_leader,
     "circuit_overtaking_difficulty": laps.circuit_overtaking_difficulty,
     "pit_stop_position_change": pits.pit_stop_position_change,
+    "lap_position_changes": laps.lap_position_changes,
 }
 
 
