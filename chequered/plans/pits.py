@@ -80,11 +80,13 @@ def pit_undercut_attempts(feeds: Feeds, window: int = UNDERCUT_WINDOW) -> DataFr
     end of a lap M with L < M <= L + ``window``, the attempt is reported with
     both cars' positions at the end of lap M+1 (after the rival's out-lap)
     and ``succeeded``: A is then ahead (NULL when a position is missing).
-    Every join stays within one race and involves a handful of stops.
+    Every join stays within one race and involves a handful of stops: of the
+    laps only those right before or after a stop of the race are joined.
     """
-    laps = (unique_laps(feeds).where(F.col("position").isNotNull())
-            .select("raceId", "driverId", "lap", "position"))
     stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap").distinct()
+    laps = (unique_laps(feeds).where(F.col("position").isNotNull())
+            .select("raceId", "driverId", "lap", "position").join(stops_of_race(stops), "raceId")
+            .where(F.exists("stops", lambda stop: F.abs(stop["lap"] - F.col("lap")) == 1)).drop("stops"))
     before = laps.select("raceId", F.col("driverId").alias("driver_id"),
                          (F.col("lap") + 1).alias("stop_lap"),
                          F.col("position").alias("position_before"))

@@ -18,6 +18,7 @@ JOBS = {
     "circuit_overtaking_difficulty": laps.circuit_overtaking_difficulty,
     "pit_stop_position_change": pits.pit_stop_position_change,
     "lap_position_changes": laps.lap_position_changes,
+    "pit_undercut_attempts": pits.pit_undercut_attempts,
 }
 
 
