@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.running import running_totals
-from chequered.plans.common import unique_laps, unique_pit_stops, unique_qualifying, unique_results
+from chequered.plans.common import (stops_of_race, unique_laps, unique_pit_stops, unique_qualifying,
+                                    unique_results)
 from chequered.plans.tables import Feeds
 from chequered.session import new_work_dir
 
@@ -228,21 +229,19 @@ def lap_forecast_features(feeds: Feeds) -> DataFrame:
         F.lag("ms", 1).over(car).alias("prev_ms"),
         F.avg("ms").over(car.rowsBetween(-3, -1)).alias("prev3_ms"),
         F.min("ms").over(car.rowsBetween(Window.unboundedPreceding, -1)).alias("best_so_far"))
-    pace = (laps.groupBy("raceId", "lap")
+    # A race has few laps and stops.  Joined by race alone, they leave the laps clustered as they are.
+    pace = (laps.where(F.col("lap").isNotNull()).groupBy("raceId", "lap")
             .agg(F.percentile_approx("ms", 0.5, 1000).alias("race_pace"))
-            .withColumn("lap", F.col("lap") + 1))
-    stops = unique_pit_stops(feeds).select("raceId", "driverId", "lap").distinct()
-    out_lap = stops.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"),
-                           F.lit(1.0).alias("out_lap"))
-    # Stops before a lap: count of stop laps below it, per car (a car makes few stops).
-    stop_laps = stops.groupBy("raceId", "driverId").agg(F.collect_list("lap").alias("stop_laps"))
+            .groupBy("raceId").agg(F.map_from_entries(F.collect_list(F.struct("lap", "race_pace"))).alias("paces")))
     races = feeds.races.select("raceId", F.col("year").alias("race_year"))
-    keys = ["raceId", "driverId", "lap"]
+    own_stops = F.transform(F.filter(F.col("stops"), lambda stop: stop["driverId"] == F.col("driverId")),
+                            lambda stop: stop["lap"])
     rows = (lagged.where(F.col("lap") >= 2)
-            .join(pace, ["raceId", "lap"], "left")
-            .join(out_lap, keys, "left")
-            .join(stop_laps, ["raceId", "driverId"], "left")
-            .join(races, "raceId", "inner"))
+            .join(pace, "raceId", "left")
+            .join(stops_of_race(unique_pit_stops(feeds)), "raceId", "left")
+            .join(races, "raceId", "inner")
+            .withColumns({"race_pace": F.try_element_at("paces", F.col("lap") - 1), "stop_laps": own_stops}))
+    out_lap = F.when(F.array_contains("stop_laps", F.col("lap") - 1), F.lit(1.0))
     stops_before = F.size(F.filter(F.coalesce("stop_laps", F.array().cast("array<int>")),
                                    lambda x: x < F.col("lap")))
     return rows.select(
@@ -251,7 +250,7 @@ def lap_forecast_features(feeds: Feeds) -> DataFrame:
         F.coalesce("prev3_ms", "prev_ms").alias("prev3_ms"), "best_so_far",
         F.coalesce("race_pace", "prev_ms").alias("race_pace"),
         F.col("lap").cast("double").alias("lap_f"),
-        F.coalesce("out_lap", F.lit(0.0)).alias("out_lap"),
+        F.coalesce(out_lap, F.lit(0.0)).alias("out_lap"),
         stops_before.cast("double").alias("stops_before")
     ).where(F.col("prev_ms").isNotNull())
 

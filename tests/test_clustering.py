@@ -7,7 +7,7 @@ import re
 import pytest
 
 from chequered.operators import relational
-from chequered.plans import laps, pits, stints
+from chequered.plans import laps, models, pits, stints
 from chequered.plans.tables import Feeds
 
 JOBS = {
@@ -19,6 +19,7 @@ JOBS = {
     "pit_stop_position_change": pits.pit_stop_position_change,
     "lap_position_changes": laps.lap_position_changes,
     "pit_undercut_attempts": pits.pit_undercut_attempts,
+    "lap_time_forecast": models.lap_forecast_features,
 }
 
 
