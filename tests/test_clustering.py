@@ -20,6 +20,7 @@ JOBS = {
     "lap_position_changes": laps.lap_position_changes,
     "pit_undercut_attempts": pits.pit_undercut_attempts,
     "lap_time_forecast": models.lap_forecast_features,
+    "fastest_lap_per_race": laps.fastest_lap_per_race,
 }
 
 
