@@ -21,6 +21,7 @@ JOBS = {
     "pit_undercut_attempts": pits.pit_undercut_attempts,
     "lap_time_forecast": models.lap_forecast_features,
     "fastest_lap_per_race": laps.fastest_lap_per_race,
+    "laps_led": laps.laps_led,
 }
 
 
