@@ -22,6 +22,7 @@ JOBS = {
     "lap_time_forecast": models.lap_forecast_features,
     "fastest_lap_per_race": laps.fastest_lap_per_race,
     "laps_led": laps.laps_led,
+    "driver_race_lap_stats": laps.driver_race_lap_stats,
 }
 
 
