@@ -7,7 +7,7 @@ import re
 import pytest
 
 from chequered.operators import relational
-from chequered.plans import laps, models, pits, stints
+from chequered.plans import laps, models, pits, stints, weekend
 from chequered.plans.tables import Feeds
 
 JOBS = {
@@ -23,6 +23,7 @@ JOBS = {
     "fastest_lap_per_race": laps.fastest_lap_per_race,
     "laps_led": laps.laps_led,
     "driver_race_lap_stats": laps.driver_race_lap_stats,
+    "race_weekend_facts": weekend.race_weekend_facts,
 }
 
 
