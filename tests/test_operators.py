@@ -88,6 +88,15 @@ def test_split_by_rules_adds_up_and_keeps_one_copy(spark):
     assert len(passing) + len(failing) == len(rows)
 
 
+def test_equal_rows_are_stored_once_with_their_number(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 5)] * 300 + [(2, -1)] * 200 + [(3, 7)], "id INT, points INT")
+    split = split_by_rules(rows, [("negative", F.col("points") < 0)], work_dir=str(tmp_path / "counted"))
+    assert spark.read.parquet(str(tmp_path / "counted")).count() == 3
+    assert sorted(r.id for r in split.passing.collect()) == [1, 3]
+    assert {tuple(r) for r in split.failing.groupBy("id", "reason").count().collect()} == {
+        (1, "duplicate", 299), (2, "negative", 200)}
+
+
 def test_histogram_rank_equals_window_rank(spark):
     from chequered.operators.relational import rank_within
     rng = random.Random(11)
