@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids by a file of ranks, and back.
 
 The ranks file has a line per token, its bytes in base64 and its rank, which is
-its id.  Within a slice of texts each distinct piece of text is encoded once.
+its id.  A slice of texts is cut into pieces all at once, by the kinds of its
+characters, and each distinct piece is encoded once.
 Pieces of similar length are the rows of one padded matrix of ids; each round
 merges the leftmost pair of least rank in every row, and as each row then loses
 one id, the matrix shrinks by a column.  Ranks of pairs come from a hash table.
@@ -17,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +72,51 @@ class PairRanks:
         return self._pairs.get((left, right))
 
 
-class _Numbers(dict):
-    """Numbers new keys from 0 as they are looked up."""
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        return number
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point: white space, letter, number or other."""
+    points = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(points), _OTHER, np.uint8)
+    for kind, run in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for found in regex.finditer(run, points):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
+def piece_begins(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Where the matches of ``PATTERN`` begin in texts that lie one after another.
+
+    ``points`` are their code points and ``firsts`` the places where texts begin.
+    A piece is a run of one kind.  The last white space before another kind leaves
+    its run, and joins what follows if it is a blank.  ``'s`` and the like are
+    pieces where an apostrophe begins one.
+    """
+    kinds = _kinds()[points]
+    new_text = np.zeros(len(points) + 1, bool)
+    new_text[firsts] = True
+    new_text[-1] = True
+    begins = new_text[:-1].copy()
+    begins[1:] |= kinds[1:] != kinds[:-1]
+    last = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~new_text[1:-1])
+    begins[last] = True
+    begins[last[points[last] == ord(" ")] + 1] = False
+
+    quotes = np.flatnonzero((points == ord("'")) & begins)
+    following = np.concatenate([points, [0, 0]])
+    inside = ~np.concatenate([new_text, [True]])
+    one, two = following[quotes + 1], following[quotes + 2]
+    near = inside[quotes + 1]
+    short = near & np.isin(one, [ord(letter) for letter in "stmd"])
+    long = near & inside[quotes + 2] & (((one == ord("r")) | (one == ord("v"))) & (two == ord("e"))
+                                        | (one == ord("l")) & (two == ord("l")))
+    begins[quotes[short | long] + 1] = False
+    after = np.concatenate([quotes[short] + 2, quotes[long] + 3])
+    after = after[after < len(points)]
+    begins[after[kinds[after] == _LETTER]] = True
+    return np.flatnonzero(begins)
 
 
 class Codec:
@@ -92,22 +133,29 @@ class Codec:
         tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.binary())
         self._lengths = np.array([len(token) for token in tokens])
         self._begins = np.cumsum(self._lengths) - self._lengths
         self._text = np.frombuffer(b"".join(tokens), np.uint8)
-        self._split = regex.compile(PATTERN)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin (one more at the end)."""
-        numbers, order, first = _Numbers(), [], [0]
-        for text in texts:
-            order.extend(map(numbers.__getitem__, self._split.findall(text)))
-            first.append(len(order))
-        ids, begins = self._encode_pieces([piece.encode() for piece in numbers])
-        order = np.array(order, np.int64)
+        joined = "".join(texts)
+        if not joined:
+            return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+        firsts = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+        cuts = piece_begins(np.frombuffer(joined.encode("utf-32-le"), np.uint32), firsts)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        # Bytes that begin a character.
+        places = np.flatnonzero(data & 0xC0 != 0x80)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts), [
+            None, pa.py_buffer(np.append(places[cuts], len(data)).astype(np.int64)), pa.py_buffer(data)])
+        distinct = pieces.dictionary_encode()
+        ids, begins = self._encode_pieces(distinct.dictionary.cast(pa.binary()))
+        order = distinct.indices.to_numpy()
         lengths = np.diff(begins)[order]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return _gather(ids, begins[order], lengths, ends), ends[first]
+        return _gather(ids, begins[order], lengths, ends), ends[np.searchsorted(cuts, firsts)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids, and where those of each text begin."""
@@ -115,10 +163,10 @@ class Codec:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return _gather(self._text, self._begins[ids], lengths, ends), ends[offsets]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(piece) for piece in pieces], np.int64)
-        whole = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
-        data, starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1]
+        data, starts, sizes = np.frombuffer(pieces.buffers()[2], np.uint8), offsets[:-1], np.diff(offsets)
+        whole = pc.fill_null(pc.index_in(pieces, value_set=self._tokens), -1).to_numpy(zero_copy_only=False)
         found = [(np.flatnonzero(whole >= 0), whole[whole >= 0][:, None])]
         width = 2
         while width <= LONGEST_ROW:
@@ -131,7 +179,7 @@ class Codec:
                 found.append((rows, self._merge_rows(ids)))
             width *= 2
         for row in np.flatnonzero((whole < 0) & (sizes > LONGEST_ROW)):
-            found.append((np.array([row]), self._merge_long(pieces[row])[None, :]))
+            found.append((np.array([row]), self._merge_long(pieces[row].as_py())[None, :]))
         counts = np.zeros(len(pieces), np.int64)
         for rows, ids in found:
             counts[rows] = (ids != _PAD).sum(axis=1)

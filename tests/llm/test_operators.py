@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -192,6 +193,17 @@ def test_byte_bpe_equals_tiktoken_and_decodes(odd_documents, odd_rows, no_docume
     assert byte_bpe.token_digests(no_documents, RANKS).count() == 0
 
 
+def test_pieces_of_joined_texts_begin_where_the_pattern_matches():
+    # Made-up texts of characters that the pattern treats in different ways.
+    signs = [*"ab st1²Ⅷ.'é中😀\u3000\x85", "  ", "\n", " \n ", "'s", "'re", "'ll", " 've", "''t", "'"]
+    texts = ["".join(np.random.default_rng(seed).choice(signs, seed % 12)) for seed in range(3000)]
+    firsts = np.cumsum([0, *map(len, texts)])
+    expected = [first + found.start() for first, text in zip(firsts, texts)
+                for found in regex.finditer(byte_bpe.PATTERN, text)]
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    assert byte_bpe.piece_begins(points, firsts).tolist() == expected
+
+
 def test_quality_without_bad_examples(spark, no_documents):
     # Invented texts: plain words, and words followed by signs.
     rows = [(i, " ".join(["plain words"] * (5 + i % 7)) if i % 4 else "buy### now$$$ " * (3 + i % 5))
