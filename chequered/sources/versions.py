@@ -28,6 +28,7 @@ from chequered.sources.writers import dealt_to_writers
 _LOG = ("version BIGINT, published_at TIMESTAMP, columns STRING, "
         "parts ARRAY<STRUCT<value: STRING, load: STRING>>")
 _LOAD = "__load"
+_DELIVERY = "__delivery"
 
 
 class VersionedDataset:
@@ -121,6 +122,48 @@ class VersionedDataset:
             return self._spark.createDataFrame([], _LOG)
 
 
+class KeyedDataset:
+    """Deliveries under the folder ``root``, each of which replaces the rows of the keys it holds.
+
+    This is for keys that are too many for a folder each.  Every delivery is
+    stored by itself, and a small versioned table says which one holds the rows of each key.
+    So readers see a change whole or not at all, and the rows of other keys stay untouched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str):
+        self._spark, self._key, self._schema = spark, key, schema
+        self._data = f"{root.rstrip('/')}/data"
+        self._holders = VersionedDataset(spark, f"{root.rstrip('/')}/holders")
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the rows of every key that ``df`` has rows for; those of other keys stay."""
+        delivery = uuid.uuid4().hex
+        df.write.parquet(f"{self._data}/{_DELIVERY}={delivery}")
+        keys = self._deliveries().where(F.col(_DELIVERY) == delivery).select(self._key, _DELIVERY).distinct()
+        self._holders.publish(self._held_without(keys).unionByName(keys))
+
+    def remove(self, keys: DataFrame) -> None:
+        """Remove the rows of all ``keys``."""
+        self._holders.publish(self._held_without(keys))
+
+    def read(self) -> DataFrame:
+        """The rows now; later changes don't affect the returned frame."""
+        holders = self._holders.read().withColumnsRenamed({self._key: "__key", _DELIVERY: "__holder"})
+        rows = self._deliveries()
+        held = F.col(self._key).eqNullSafe(F.col("__key")) & (F.col(_DELIVERY) == F.col("__holder"))
+        return rows.join(holders, held, "left_semi").drop(_DELIVERY)
+
+    def _deliveries(self) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, {_DELIVERY} STRING").parquet(self._data)
+
+    def _held_without(self, keys: DataFrame) -> DataFrame:
+        """The delivery that holds each key, without ``keys``."""
+        if self._holders.versions().isEmpty():
+            return self._deliveries().select(self._key, _DELIVERY).limit(0)
+        gone = keys.select(F.col(self._key).alias("__key"))
+        return self._holders.read().join(gone, F.col(self._key).eqNullSafe(F.col("__key")), "left_anti")
+
+
 def _text(value) -> str:
     """A partition value as its folder has it, where NULL and an empty text are the same."""
     return "" if value is None else str(value)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chequered.sources.versions import VersionedDataset
+from chequered.sources.versions import KeyedDataset, VersionedDataset
 
 SCHEMA = "season INT, driver STRING, points DOUBLE"
 
@@ -56,6 +56,19 @@ def test_partitions_are_replaced_added_and_emptied(spark, tmp_path):
     assert _rows(dataset.read(2)) == sorted(expected, key=str)
 
 
+def test_keys_are_replaced_and_removed_without_a_folder_each(spark, tmp_path):
+    dataset = KeyedDataset(spark, str(tmp_path), "season", SCHEMA)
+    dataset.replace(spark.createDataFrame([(year, "a", 1.0) for year in [*range(500), None]], SCHEMA).coalesce(2))
+    assert len(list(tmp_path.glob("data/**/*.parquet"))) <= 2
+    reader = dataset.read()
+    dataset.replace(spark.createDataFrame([(7, "b", 2.0), (7, "b", 2.0), (None, "c", 3.0), (900, "d", 4.0)], SCHEMA))
+    for _ in range(2):
+        dataset.remove(spark.createDataFrame([(year,) for year in range(8, 500)], "season INT"))
+        assert _rows(dataset.read()) == sorted([*((year, "a", 1.0) for year in range(7)), (7, "b", 2.0), (7, "b", 2.0),
+                                                (None, "c", 3.0), (900, "d", 4.0)], key=str)
+    assert reader.count() == 501
+
+
 def test_loads_in_one_session_do_not_affect_each_other(spark, tmp_path):
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     one, other = (VersionedDataset(spark, str(tmp_path / name), "season") for name in ("one", "other"))
