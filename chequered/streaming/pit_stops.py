@@ -18,29 +18,36 @@ def start_live_pit_stops(spark: SparkSession, stops_dir: str, laps_dir: str, tab
                          files_per_batch: int | None = None, wait: str = "1 day") -> StreamingQuery:
     """Match pit stops and laps from Parquet files that arrive in two folders.
 
-    Either side may come first.  Rows without a match wait in the checkpointed
-    state for the other side, up to ``wait`` after they arrived; the watermarks on
-    arrival then drop them, so the state holds recent races only.  Repeated
-    rows match again and fall together in the stored table.
+    Either side may come first.  The laps and stops of a car's race wait together
+    as one row of the checkpointed state for others to come, at least for ``wait`` after
+    they arrived; the watermark on arrival then drops them, so the state holds recent
+    races only.  Repeated rows match again and fall together in the stored table.
     """
-    def arrivals(schema: str, folder: str, seen: str) -> DataFrame:
+    def arrivals(schema: str, folder: str) -> DataFrame:
         stream = spark.readStream.schema(schema)
         if files_per_batch:
             stream = stream.option("maxFilesPerTrigger", files_per_batch)
-        return stream.parquet(folder).withColumn(seen, F.current_timestamp()).withWatermark(seen, wait)
-
-    stops = arrivals(PIT_STOPS, stops_dir, "stop_seen").select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
-        F.col("milliseconds").alias("stop_ms"), "stop_seen")
-    laps = arrivals(LAP_TIMES, laps_dir, "lap_seen").select(
-        "raceId", "driverId", F.col("lap").alias("driven"), "position", F.col("milliseconds").alias("lap_ms"), "lap_seen")
-    together = ((F.col("race_id") == F.col("raceId")) & (F.col("driver_id") == F.col("driverId"))
-                & (F.col("lap") == F.col("driven"))
-                & F.expr(f"lap_seen BETWEEN stop_seen - INTERVAL {wait} AND stop_seen + INTERVAL {wait}"))
-    matches = stops.join(laps, together).select(
-        "race_id", "driver_id", "stop", "lap", "position", "lap_ms", "stop_ms",
-        (F.col("lap_ms").cast("bigint") - F.col("stop_ms")).alias("driving_ms"), F.col("lap_seen").alias("seen"))
-    writer = (matches.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+        return stream.parquet(folder).where("raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL")
+
+    car = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
+    now = F.current_timestamp()
+    laps = arrivals(LAP_TIMES, laps_dir).select(
+        *car, now.alias("seen"), F.struct("lap", "position", F.col("milliseconds").alias("lap_ms"), now.alias("seen")).alias("driven"))
+    # Laps belong to the period in which they arrive; the few stops also join the periods before and after.
+    periods = F.expr(f"explode(array(current_timestamp() - INTERVAL {wait}, current_timestamp(), "
+                     f"current_timestamp() + INTERVAL {wait}))")
+    stops = arrivals(PIT_STOPS, stops_dir).select(
+        *car, periods.alias("seen"), F.struct("stop", "lap", F.col("milliseconds").alias("stop_ms")).alias("stopped"))
+    together = (laps.unionByName(stops, allowMissingColumns=True).withWatermark("seen", f"{wait} {wait}")
+                .groupBy(F.window("seen", wait), "race_id", "driver_id")
+                .agg(F.collect_set("driven").alias("laps"), F.collect_set("stopped").alias("stops")))
+    matches = (together.select("race_id", "driver_id", "laps", F.explode("stops").alias("stopped"))
+               .select("race_id", "driver_id", "stopped", F.explode(
+                   F.filter("laps", lambda lap: lap["lap"] == F.col("stopped.lap"))).alias("driven"))
+               .select("race_id", "driver_id", "stopped.stop", "stopped.lap", "driven.position", "driven.lap_ms",
+                       "stopped.stop_ms", (F.col("driven.lap_ms").cast("bigint") - F.col("stopped.stop_ms")).alias("driving_ms"),
+                       "driven.seen"))
+    writer = (matches.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_matches_log(spark, table_dir).writer(order="seen")))
     return start_with_trigger(writer, available_now, interval)
 

@@ -146,3 +146,14 @@ def test_pit_stops_meet_their_laps_whichever_comes_first(spark, tmp_path):
         pit_streams.start_live_pit_stops(spark, stops, laps, table, checkpoint).awaitTermination()
         assert sorted(map(tuple, pit_streams.read_live_pit_stops(spark, table).collect())) == [
             (1, 1, "1", 5, 2, 110000, 22000, 88000), (1, 2, "1", 7, 3, 112000, None, None)]
+
+
+def test_laps_that_wait_for_pit_stops_share_a_state_row_per_car(spark, tmp_path):
+    stops, laps, table, checkpoint = (str(tmp_path / d) for d in ("stops", "laps", "table", "ckpt"))
+    os.makedirs(stops), os.makedirs(laps)
+    # Invented laps of two cars.
+    _arrive(spark, [(1, car, lap, car, "1:30.000", 90000) for car in (1, 2) for lap in range(1, 51)], LAP_TIMES, laps, "a")
+    query = pit_streams.start_live_pit_stops(spark, stops, laps, table, checkpoint)
+    query.awaitTermination()
+    # Two at most for each car, should the day change meanwhile.
+    assert 2 <= max(sum(state["numRowsTotal"] for state in step["stateOperators"]) for step in query.recentProgress) <= 4
