@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.llm.arrays import byte_grams, letters, mix, text_slices, utf8
+from chequered.llm.arrays import SLICE_BYTES, byte_grams, letters, mix, text_slices, utf8
 from chequered.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
@@ -106,7 +106,7 @@ def language(text: str | Column, model: LanguageFilter, spark: SparkSession) ->
     def decide(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [_decide(part.column("text"), shared.value) for part in
-                     text_slices([pa.RecordBatch.from_arrays([column], ["text"])])]
+                     text_slices([pa.RecordBatch.from_arrays([column], ["text"])], limit=SLICE_BYTES // 4)]
             yield pa.concat_arrays(parts) if parts else pa.array([], _KIND)
 
     decide.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.llm.arrays import byte_grams, letters, list_column, mix, text_slices, utf8
+from chequered.llm.arrays import SLICE_BYTES, byte_grams, letters, list_column, mix, text_slices, utf8
 from chequered.llm.sampling import bounded_sample
 from chequered.session import new_work_dir
 
@@ -94,9 +94,7 @@ def measured(text: str | Column, classifier: DomainClassifier, spark: SparkSessi
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = text_slices([pa.RecordBatch.from_arrays([column], ["text"])])
-            found = [_measure(part.column("text"), shared.value) for part in parts]
-            yield pa.concat_arrays(found) if found else pa.array([], _MEASURED)
+            yield _measure(column, shared.value)
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "n_tokens bigint, shares array<double>")(letters(text))
@@ -135,6 +133,13 @@ _MEASURED = pa.struct([("n_tokens", pa.int64()), ("shares", pa.list_(pa.float64(
 
 
 def _measure(column: pa.Array, classifier: DomainClassifier) -> pa.Array:
+    """Measure texts in small slices, since the scores of all their n-grams take far more memory than they do."""
+    parts = text_slices([pa.RecordBatch.from_arrays([column], ["text"])], limit=SLICE_BYTES // 4)
+    found = [_measure_slice(part.column("text"), classifier) for part in parts]
+    return pa.concat_arrays(found) if found else pa.array([], _MEASURED)
+
+
+def _measure_slice(column: pa.Array, classifier: DomainClassifier) -> pa.Array:
     data, offsets = utf8(column)
     blanks = np.diff(np.concatenate([[0], np.cumsum(data == 32)])[offsets])
     shares = list_column(classifier.posteriors(column).ravel(),

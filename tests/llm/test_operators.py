@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -155,6 +156,16 @@ def test_mixing_reaches_its_targets(odd_documents, no_documents):
     assert raised.columns == documents.columns and raised.select("doc_id").distinct().count() == 60
 
 
+def test_measuring_long_columns_takes_little_memory():
+    classifier = mixing.DomainClassifier(list("abcdef"), np.zeros((mixing.SLOTS, 6)))
+    tracemalloc.start()
+    found = mixing._measure(pa.array([" " + "word " * 2000] * 400), classifier)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.field("n_tokens").to_pylist() == [2000] * 400
+    assert peak < 80e6
+
+
 def test_mixing_without_documents_or_domains(odd_documents, no_documents):
     unlabelled = mixing.learn_domains(odd_documents.withColumn("domain", F.lit(None).cast("string")))
     for documents in (odd_documents, no_documents):
