@@ -37,6 +37,8 @@ def read_ingested_lap_times(spark: SparkSession, processed_dir: str) -> DataFram
         *LAP_TIMES.output_columns)
 
 
+# A batch of the live positions takes so many files for each core.
+FILES_PER_CORE = 2
 POSITIONS_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, milliseconds INT"
 
 
@@ -69,11 +71,12 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_dir: str,
     Every batch emits the cars it changed (update mode) into a log that keeps
     each car's greatest lap, so a car's rows split over two windows still give
     one row.
+
+    Without ``files_per_batch`` a batch takes ``FILES_PER_CORE`` files for each core, so
+    the laps that a task sorts don't grow with the files that are waiting.
     """
-    stream = spark.readStream.schema(LAP_TIMES.schema)
-    if files_per_batch:
-        stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    arrivals = (stream.parquet(source_dir)
+    files = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    arrivals = (spark.readStream.schema(LAP_TIMES.schema).option("maxFilesPerTrigger", files).parquet(source_dir)
                 .withColumn("__seen", F.current_timestamp())
                 .withWatermark("__seen", state_retention))
     latest = arrivals.groupBy(F.window("__seen", state_window),

@@ -40,6 +40,19 @@ def test_live_positions_ignore_late_and_repeated_rows(spark, tmp_path):
             for r in batch.collect()} == rows
 
 
+def test_live_positions_take_waiting_files_in_batches(spark, tmp_path):
+    watch, table, checkpoint = (str(tmp_path / d) for d in ("watch", "table", "ckpt"))
+    most = lap_streams.FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    # One lap in each file.
+    spark.range(0, most + 1, 1, most + 1).selectExpr(
+        "1L AS raceId", "id AS driverId", "1 AS lap", "1 AS position", "'1:30.000' AS time",
+        "90000 AS milliseconds").write.parquet(watch)
+    stream = lap_streams.start_live_positions(spark, watch, table, checkpoint)
+    stream.awaitTermination()
+    assert max(batch.numInputRows for batch in stream.recentProgress) <= most
+    assert lap_streams.read_live_positions(spark, table).count() == most + 1
+
+
 def _result(result_id, race, driver, points):
     return (result_id, race, driver, 1, 1, 1, 1, "1", 1, points, 50, "\\N", None, None, None,
             "\\N", None, "1")
