@@ -227,3 +227,11 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, tmp_path):
     assert files > 1 and spark.read.parquet(path).count() == 8000
     write_dataset(df.where("season = 2020"), path, "season")
     assert [r.season for r in spark.read.parquet(path).select("season").distinct().collect()] == [2020]
+
+
+def test_small_partitions_have_no_checksum_files(spark, tmp_path):
+    from chequered.sources.writers import write_dataset
+    write_dataset(spark.range(20).withColumn("k", F.col("id") % 5), str(tmp_path / "out"), "k")
+    for folder in (tmp_path / "out").glob("k=*"):
+        assert [p.suffix for p in folder.iterdir()] == [".parquet"]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 20
