@@ -235,3 +235,18 @@ def test_small_partitions_have_no_checksum_files(spark, tmp_path):
     for folder in (tmp_path / "out").glob("k=*"):
         assert [p.suffix for p in folder.iterdir()] == [".parquet"]
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+
+
+def test_folders_are_listed_by_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "out")
+    writers.write_dataset(spark.range(60).withColumn("k", F.col("id")), path, "k")
+    sc, group = spark.sparkContext, "list-folders"
+    sc.setJobGroup(group, group)
+    try:
+        readers.read_parquet(spark, path, "id BIGINT, k BIGINT")
+        tracker = sc.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 2 * sc.defaultParallelism
