@@ -237,6 +237,20 @@ def test_small_partitions_have_no_checksum_files(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
 
 
+def test_table_loads_are_written_by_several_tasks(spark, tmp_path):
+    table = "chequered_test_db.several_writers"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    batch = spark.range(200).withColumn("k", F.col("id") % 40)
+    for _ in range(2):
+        writers.overwrite_partitions(spark, batch, table, "k", str(tmp_path / "table"))
+        files = [p for p in (tmp_path / "table").glob("k=*/*")]
+        assert len(files) == 40 and {p.suffix for p in files} == {".parquet"}
+        # A file is named after the task that wrote it.
+        assert len({p.name.split("-")[1] for p in files}) > 1
+    assert spark.table(table).count() == 200
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_folders_are_listed_by_few_tasks(spark, tmp_path):
     path = str(tmp_path / "out")
     writers.write_dataset(spark.range(60).withColumn("k", F.col("id")), path, "k")
